@@ -74,7 +74,7 @@ def _field_value(fields: Column, name: str) -> tuple[Column, Column]:
     present = F.map_contains_key(fields, name)
     raw = fields.getItem(name)
     ok = ~present | is_number(raw)
-    value = F.when(~present, F.lit(0.0)).otherwise(F.try_cast(F.trim(raw), "double"))
+    value = F.when(~present, F.lit(0.0)).otherwise(F.trim(raw).try_cast("double"))
     return value, ok
 
 
@@ -90,7 +90,7 @@ def _decode_entries(entries: DataFrame, with_volume: bool) -> DataFrame:
     cols = []
     for (value, _), out in zip(parsed, out_names):
         v = F.when(valid, value)
-        cols.append((F.try_cast(v, "bigint") if out == "volume" else v).alias(out))
+        cols.append((v.try_cast("bigint") if out == "volume" else v).alias(out))
     others = [c for c in entries.columns if c != "fields"]
     return entries.select(*others, *cols, valid.alias("valid"))
 
@@ -187,7 +187,7 @@ def parse_economic(payloads: DataFrame) -> DataFrame:
         "payload_id",
         F.lower("symbol").alias("indicator"),
         F.try_to_date(e.getItem("date")).alias("date"),
-        F.try_cast(F.trim(e.getItem("value")), "double").alias("value"),
+        F.trim(e.getItem("value")).try_cast("double").alias("value"),
     )
 
 
