@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -42,13 +43,14 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
-        try:
-            return v.item()
-        except (ValueError, AttributeError):
-            return v
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return [_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v)]
+    if isinstance(v, np.ma.MaskedArray):
+        return [None if masked else _norm(x) for x, masked in zip(v.data, np.ma.getmaskarray(v))]
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_norm(x) for x in v]
+    if hasattr(v, "item"):
+        return v.item()
     return v
 
 
