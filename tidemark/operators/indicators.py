@@ -36,31 +36,44 @@ def _row() -> Column:
 # --- RSI -------------------------------------------------------------------
 
 
-def rsi_columns(periods: Sequence[int] = RSI_PERIODS, price: str = "close") -> list[Column]:
-    """``100 - 100 / (1 + G/L)`` with simple means of gains and losses.
-
-    Row 1 counts as no move, so the first value is on row ``n``.  Written as
-    ``100 * G / (G + L)``: only gains give 100 and a flat window gives null.
-    """
+def rsi_input_columns(periods: Sequence[int] = RSI_PERIODS, price: str = "close") -> list[Column]:
+    """Mean gain and loss per period (window aggregates, each computed once)."""
     d = F.coalesce(F.col(price) - _prev(price), F.lit(0.0))
     gain, loss = F.greatest(d, F.lit(0.0)), F.greatest(-d, F.lit(0.0))
     cols = []
     for n in periods:
-        g, l_ = F.avg(gain).over(trailing(n)), F.avg(loss).over(trailing(n))
-        cols.append(
-            F.when(_row() >= n, F.lit(100.0) * F.try_divide(g, g + l_)).alias(f"{price}_rsi_{n}")
-        )
+        ready = _row() >= n
+        cols += [
+            F.when(ready, F.avg(gain).over(trailing(n))).alias(f"_rsi_g{n}"),
+            F.when(ready, F.avg(loss).over(trailing(n))).alias(f"_rsi_l{n}"),
+        ]
     return cols
 
 
+def rsi_output_columns(periods: Sequence[int] = RSI_PERIODS, price: str = "close") -> list[Column]:
+    """``100 - 100 / (1 + G/L)`` written as ``100 * G / (G + L)``: only gains give 100, a flat window null."""
+    out = []
+    for n in periods:
+        g, l_ = F.col(f"_rsi_g{n}"), F.col(f"_rsi_l{n}")
+        out.append((F.lit(100.0) * F.try_divide(g, g + l_)).alias(f"{price}_rsi_{n}"))
+    return out
+
+
 # --- Bollinger bands ---------------------------------------------------------
 
 
-def bollinger_columns(periods: Sequence[int] = BOLLINGER_PERIODS, num_std: float = 2.0, price: str = "close") -> list[Column]:
+def bollinger_input_columns(periods: Sequence[int] = BOLLINGER_PERIODS, price: str = "close") -> list[Column]:
+    """Mean and sample deviation over complete windows (each window aggregate computed once)."""
+    cols = []
+    for n in periods:
+        cols += [full(F.avg, price, n).alias(f"_bb_mid{n}"), full(F.stddev_samp, price, n).alias(f"_bb_sd{n}")]
+    return cols
+
+
+def bollinger_output_columns(periods: Sequence[int] = BOLLINGER_PERIODS, num_std: float = 2.0, price: str = "close") -> list[Column]:
     cols = []
     for n in periods:
-        mid = full(F.avg, price, n)
-        s = full(F.stddev_samp, price, n)
+        mid, s = F.col(f"_bb_mid{n}"), F.col(f"_bb_sd{n}")
         upper, lower = mid + F.lit(num_std) * s, mid - F.lit(num_std) * s
         cols += [
             mid.alias(f"price_bb_mid_{n}"),
@@ -107,17 +120,27 @@ def mfi_columns(period: int = 14) -> list[Column]:
 # --- Stochastic oscillator ---------------------------------------------------
 
 
+def stochastic_input_columns(period: int = 14) -> list[Column]:
+    """Lowest low and highest high over the window, and whether it holds ``period`` of each."""
+    w = trailing(period)
+    complete = (F.count("low").over(w) == period) & (F.count("high").over(w) == period)
+    return [F.min("low").over(w).alias("_st_lo"), F.max("high").over(w).alias("_st_hi"), complete.alias("_st_ok")]
+
+
+def stochastic_raw_k() -> Column:
+    """%K before its warm-up fill, from :func:`stochastic_input_columns`."""
+    lo, hi = F.col("_st_lo"), F.col("_st_hi")
+    return F.when(F.col("_st_ok"), F.lit(100.0) * div(F.col("close") - lo, hi - lo))
+
+
 def stochastic(bars: DataFrame, k_period: int = 14, d_period: int = 3) -> DataFrame:
     """%K over ``k_period`` complete rows and its ``d_period``-row mean %D.
 
     Warm-up gaps take series means (%K: mean of finite values), as the feature
     table expects; those fills use later rows.
     """
-    w = trailing(k_period)
-    complete = (F.count("low").over(w) == k_period) & (F.count("high").over(w) == k_period)
-    lo, hi = F.min("low").over(w), F.max("high").over(w)
-    k0 = F.when(complete, F.lit(100.0) * div(F.col("close") - lo, hi - lo))
-    staged = bars.select(*KEY_COLS, k0.alias("_k0"))
+    staged = bars.select(*KEY_COLS, "close", *stochastic_input_columns(k_period))
+    staged = staged.select(*KEY_COLS, stochastic_raw_k().alias("_k0"))
     finite_k0 = F.when(~F.col("_k0").isin(float("inf"), float("-inf")), F.col("_k0"))
     staged = staged.select(
         *KEY_COLS, F.coalesce(F.col("_k0"), F.avg(finite_k0).over(whole_series())).alias("stoch_k")
@@ -146,14 +169,22 @@ def vpt_columns() -> list[Column]:
     return [F.when(term.isNotNull(), F.sum(term).over(running())).alias("vpt")]
 
 
-def chaikin_money_flow_columns(period: int = 20) -> list[Column]:
+def chaikin_input_columns(period: int = 20) -> list[Column]:
     h, l_, c = F.col("high"), F.col("low"), F.col("close")
     m = F.when(h == l_, F.lit(0.0)).otherwise(div((c - l_) - (h - c), h - l_))
     mv = m * F.col("volume").cast("double")
     w = trailing(period)
-    sum_v = F.sum(F.col("volume").cast("double")).over(w)
-    value = F.when(sum_v != 0, F.sum(mv).over(w) / sum_v)
-    return [F.when(F.count(mv).over(w) == period, value).alias("chaikin_money_flow")]
+    return [
+        F.count(mv).over(w).alias("_cmf_n"),
+        F.sum(mv).over(w).alias("_cmf_mv"),
+        F.sum(F.col("volume").cast("double")).over(w).alias("_cmf_v"),
+    ]
+
+
+def chaikin_output_columns(period: int = 20) -> list[Column]:
+    """``sum(m * v) / sum(v)`` over complete windows; null when the volume sum is 0."""
+    value = F.when(F.col("_cmf_v") != 0, F.col("_cmf_mv") / F.col("_cmf_v"))
+    return [F.when(F.col("_cmf_n") == period, value).alias("chaikin_money_flow")]
 
 
 # --- Recurrences: MACD and ADX ----------------------------------------------
@@ -220,12 +251,17 @@ def adx(bars: DataFrame, period: int = 14) -> DataFrame:
 # --- Simple DataFrame operators ---------------------------------------------
 
 
+def _two_layer(bars: DataFrame, inputs: list[Column], outputs: list[Column]) -> DataFrame:
+    """Window aggregates first, derived values in a plain projection after them."""
+    return bars.select("*", *inputs).select(*KEY_COLS, *outputs)
+
+
 def rsi(bars: DataFrame, periods: Sequence[int] = RSI_PERIODS) -> DataFrame:
-    return bars.select(*KEY_COLS, *rsi_columns(periods))
+    return _two_layer(bars, rsi_input_columns(periods), rsi_output_columns(periods))
 
 
 def bollinger(bars: DataFrame, periods: Sequence[int] = BOLLINGER_PERIODS) -> DataFrame:
-    return bars.select(*KEY_COLS, *bollinger_columns(periods))
+    return _two_layer(bars, bollinger_input_columns(periods), bollinger_output_columns(periods))
 
 
 def atr(bars: DataFrame, period: int = 14) -> DataFrame:
@@ -245,7 +281,7 @@ def vpt(bars: DataFrame) -> DataFrame:
 
 
 def chaikin_money_flow(bars: DataFrame, period: int = 20) -> DataFrame:
-    return bars.select(*KEY_COLS, *chaikin_money_flow_columns(period))
+    return _two_layer(bars, chaikin_input_columns(period), chaikin_output_columns(period))
 
 
 # --- Market context (needs the indicator panel joined to the bars) ----------

@@ -17,10 +17,10 @@ the nine label columns are kept apart from the model inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import div, finite_or_null
+from tidemark.functions.columns import finite_or_null
 from tidemark.functions.recurrences import apply_recurrences
 from tidemark.functions.windows import by_symbol, full, whole_series
 from tidemark.operators import indicators, returns, scalar
@@ -68,39 +68,58 @@ def _recurrence_pass(pre: DataFrame) -> DataFrame:
     )
 
 
-def _raw_stochastic_k(period: int = 14) -> Column:
-    """%K before its warm-up fill; null unless the window holds ``period`` highs and lows."""
-    w = by_symbol().rowsBetween(1 - period, 0)
-    complete = (F.count("low").over(w) == period) & (F.count("high").over(w) == period)
-    lo, hi = F.min("low").over(w), F.max("high").over(w)
-    return F.when(complete, F.lit(100.0) * div(F.col("close") - lo, hi - lo)).alias("_k0")
+def feature_order(base_cols: list[str]) -> list[str]:
+    """Output column order: the preprocessed inputs, then every family, labels last."""
+    r, i = returns, indicators
+    return [
+        *base_cols,
+        *[f"close_lag_{k}" for k in r.LAGS],
+        *[f"close_sma_{n}" for n in r.SMA_PERIODS],
+        *[f"close_ema_{n}" for n in r.SMA_PERIODS],
+        *[f"close_volatility_{n}" for n in r.VOLATILITY_PERIODS],
+        *[f"close_rsi_{n}" for n in i.RSI_PERIODS],
+        "price_macd", "price_macd_signal", "price_macd_hist",
+        *[f"price_bb_{part}_{n}" for n in i.BOLLINGER_PERIODS for part in ("mid", "upper", "lower", "pct_b", "bandwidth")],
+        *[f"price_roc_{k}" for k in r.ROC_PERIODS],
+        *[f"price_momentum_{k}" for k in r.MOMENTUM_PERIODS],
+        "atr_14", "mfi_14", "stoch_k", "stoch_d", "adx", "di_plus", "di_minus",
+        "price_log",
+        *[f"price_diff_{k}d" for k in r.CHANGE_PERIODS],
+        *[f"price_pct_change_{k}d" for k in r.CHANGE_PERIODS],
+        "day_of_week", "day_of_month", "week_of_year", "month", "quarter", "year",
+        "is_month_start", "is_month_end", "is_quarter_end",
+        "month_sin", "month_cos", "day_of_week_sin", "day_of_week_cos",
+        "price_lag1_squared", "price_lag7_squared", "price_sma7_squared",
+        "price_lag1_lag7_interact", "price_lag1_sma7_interact",
+        *[f"volume_{kind}_{n}" for n in r.VOLUME_PERIODS for kind in ("sma", "std", "roc")],
+        "obv", "vpt", "price_to_volume", "volume_price_ratio", "chaikin_money_flow",
+        "daily_range", "open_close_change", "close_to_low", "high_to_close",
+        "daily_range_pct", "open_close_pct", "close_to_low_pct", "high_to_close_pct",
+        *LABELS,
+    ]
 
 
 def feature_table(pre: DataFrame, causal: bool = False) -> DataFrame:
-    """All feature families and labels over the preprocessed table."""
+    """All feature families and labels over the preprocessed table.
+
+    Window aggregates are computed once each in the first layer (Spark does
+    not share a window aggregate that an expression reuses); bands, ratios
+    and oscillators are plain projections of them in the next layer.
+    """
     rec = _recurrence_pass(pre)
     base_cols = list(pre.columns)
-    ema_cols = [f"close_ema_{n}" for n in returns.SMA_PERIODS]
-
     layer1 = rec.select(
-        *base_cols,
+        "*",
         *returns.lag_columns(),
         *returns.sma_columns(),
-        *ema_cols,
         *returns.price_volatility_columns(),
-        *indicators.rsi_columns(),
-        "price_macd",
-        "price_macd_signal",
-        "price_macd_hist",
-        *indicators.bollinger_columns(),
+        *indicators.rsi_input_columns(),
+        *indicators.bollinger_input_columns(),
         *returns.rate_of_change_columns(),
         *returns.momentum_columns(),
         *indicators.atr_columns(),
         *indicators.mfi_columns(),
-        _raw_stochastic_k(),
-        "adx",
-        "di_plus",
-        "di_minus",
+        *indicators.stochastic_input_columns(),
         *scalar.log_price_columns(),
         *returns.price_change_columns(),
         *scalar.calendar_columns(),
@@ -110,23 +129,27 @@ def feature_table(pre: DataFrame, causal: bool = False) -> DataFrame:
         *indicators.obv_columns(),
         *indicators.vpt_columns(),
         *scalar.price_volume_ratio_columns(),
-        *indicators.chaikin_money_flow_columns(),
+        *indicators.chaikin_input_columns(),
         *scalar.candle_columns(),
         *returns.forward_label_columns(),
     )
+    layer2 = layer1.select(
+        "*",
+        *indicators.rsi_output_columns(),
+        *indicators.bollinger_output_columns(),
+        indicators.stochastic_raw_k().alias("_k0"),
+        *indicators.chaikin_output_columns(),
+    )
     # %K warm-up takes the series mean of finite values (not in causal mode), %D its 3-row mean.
     finite_k0 = F.when(~F.col("_k0").isin(float("inf"), float("-inf")), F.col("_k0"))
     k = F.col("_k0") if causal else F.coalesce(F.col("_k0"), F.avg(finite_k0).over(whole_series()))
-    layer2 = layer1.select("*", k.alias("stoch_k"))
+    layer3 = layer2.select("*", k.alias("stoch_k"))
     d0 = F.when(F.row_number().over(by_symbol()) >= 3, F.avg("stoch_k").over(by_symbol().rowsBetween(-2, 0)))
-    layer3 = layer2.select("*", d0.alias("_d0"))
+    layer4 = layer3.select("*", d0.alias("_d0"))
     d = F.col("_d0") if causal else F.coalesce(F.col("_d0"), F.avg("_d0").over(whole_series()))
-    layer4 = layer3.select("*", d.alias("stoch_d"))
-
-    ordered = [c for c in layer1.columns if c != "_k0"]
-    mfi_at = ordered.index("mfi_14") + 1
-    ordered = ordered[:mfi_at] + ["stoch_k", "stoch_d"] + ordered[mfi_at:]
-    table = layer4.select(*ordered)
+    table = layer4.select(*feature_order(base_cols)[: len(base_cols)], *[
+        (d.alias("stoch_d") if c == "stoch_d" else F.col(c)) for c in feature_order(base_cols)[len(base_cols):]
+    ])
     return fill_features(table, causal)
 
 
