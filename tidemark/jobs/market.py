@@ -88,7 +88,8 @@ def combine_market_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     it as the stage's log tables.
     """
     out = run_folder(spark, "combine_market_data")
-    bars = bars_of(spark, tables_dir)
+    # The current bars feed three outputs: write them once instead of deduplicating three times.
+    bars = overwrite_table(bars_of(spark, tables_dir), f"{out}/current_bars")
     quotes = read_table(spark, tables_dir, "indicator_quotes")
     combined = features.combine(bars, alignment.indicator_panel(quotes))
     overwrite_table(alignment.date_overlap(bars, quotes), f"{out}/log_date_overlap")
