@@ -1,15 +1,19 @@
-"""Table sinks: stage tables are Parquet folders written whole.
+"""Table sinks: stage tables are Parquet (or header CSV) folders written whole.
 
 ``overwrite_table`` replaces the table at a path and returns it read back, so
 the caller continues from the stored files instead of the full lineage.  The
 write is a Spark job: a lost executor's tasks are retried and the output
-commit is atomic per job.
+commit is atomic per job.  ``write_table`` is the stage sink: it also
+refuses an empty table, since an empty stage would silently empty every
+later one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidemark.sources.series_csv import EmptySeriesError, ddl_of, read_series_csv, write_series_csv
+
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     writer = df.write.mode("overwrite")
@@ -24,3 +28,19 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Overwrite a stage table at ``path`` unless ``df`` is empty; return the stored table.
+
+    ``fmt`` is ``parquet`` or ``csv`` (header CSV with the date first, read
+    back with the written schema, so no inference pass is needed).
+    """
+    if df.isEmpty():
+        raise EmptySeriesError(f"refusing to write an empty table to {path}")
+    if fmt == "parquet":
+        return overwrite_table(df, path)
+    if fmt == "csv":
+        write_series_csv(df, path)
+        return read_series_csv(df.sparkSession, path, schema=ddl_of(df)).select(*df.columns)
+    raise ValueError(f"unknown table format {fmt!r}; use 'parquet' or 'csv'")
