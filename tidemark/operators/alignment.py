@@ -2,7 +2,8 @@
 
 The panel holds one row per date, so it is bounded by the calendar (about
 250 rows a year) whatever the number of instruments: it is the one table
-windowed without a key and the one side broadcast to the bars.
+windowed without a key and the one side broadcast to the bars (behind a
+size check, with a shuffle join beyond it).
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.joins import broadcast_if_small
 from tidemark.operators.cleaning import fill_gaps
 
 PANEL_INDICATORS = ("spy", "europe", "eurusd", "crude_oil_etf", "treasury_etf")
@@ -50,12 +52,12 @@ def join_panel(bars: DataFrame, panel: DataFrame, fill: bool = True) -> DataFram
     """Left-join each bar to the panel on the day, then fill gaps per symbol.
 
     Join-then-fill is not an as-of join: a panel value dated on a day with no
-    bar is never used.  The panel has one row per date, so broadcasting it is
-    bounded by the calendar, not by the data.
+    bar is never used.  The panel has one row per date, so it is normally
+    small enough to broadcast; its size is checked first.
     """
     value_cols = [c for c in bars.columns if c not in ("symbol", "date")]
     panel_cols = [c for c in panel.columns if c != "date"]
-    joined = bars.join(F.broadcast(panel), "date", "left").select("symbol", "date", *value_cols, *panel_cols)
+    joined = bars.join(broadcast_if_small(panel), "date", "left").select("symbol", "date", *value_cols, *panel_cols)
     if not fill:
         return joined
     return fill_gaps(joined, [*value_cols, *panel_cols])
@@ -65,9 +67,9 @@ def date_overlap(bars: DataFrame, quotes: DataFrame, names: Sequence[str] = PANE
     """Per symbol: bar dates, panel dates and the dates in both."""
     panel_dates = quotes.where(F.col("indicator").isin(*names)).select("date").distinct()
     n_panel = panel_dates.agg(F.count(F.lit(1))).scalar()
-    # Distinct dates: bounded by the calendar.
+    # Distinct dates: bounded by the calendar, and checked before broadcasting.
     flagged = bars.select("symbol", "date").join(
-        F.broadcast(panel_dates.withColumn("_in_panel", F.lit(1))), "date", "left"
+        broadcast_if_small(panel_dates.withColumn("_in_panel", F.lit(1))), "date", "left"
     )
     return flagged.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("bar_dates"),
