@@ -60,6 +60,11 @@ def join_panel(bars: DataFrame, panel: DataFrame, fill: bool = True) -> DataFram
     joined = bars.join(broadcast_if_small(panel), "date", "left").select("symbol", "date", *value_cols, *panel_cols)
     if not fill:
         return joined
+    # NaN counts as a missing value, so the fill replaces it and the filled columns are truly never null.
+    floats = {c for c, t in joined.dtypes if t in ("double", "float")}
+    joined = joined.select(
+        "symbol", "date", *[F.when(~F.isnan(c), F.col(c)).alias(c) if c in floats else F.col(c) for c in [*value_cols, *panel_cols]]
+    )
     return fill_gaps(joined, [*value_cols, *panel_cols])
 
 
