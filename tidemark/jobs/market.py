@@ -30,8 +30,13 @@ def panel_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alignment.indicator_panel(read_table(spark, tables_dir, "indicator_quotes"))
 
 
-def combined_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.combine(bars_of(spark, tables_dir), panel_of(spark, tables_dir))
+def combined_of(spark: SparkSession, tables_dir: str, panel: DataFrame | None = None) -> DataFrame:
+    return features.combine(bars_of(spark, tables_dir), panel if panel is not None else panel_of(spark, tables_dir))
+
+
+def stored_panel(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Write the panel once under ``out`` and read it back: its size check and its join then read a small file."""
+    return overwrite_table(panel_of(spark, tables_dir), f"{out}/panel")
 
 
 # --- panel ------------------------------------------------------------------
@@ -91,7 +96,7 @@ def combine_market_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The current bars feed three outputs: write them once instead of deduplicating three times.
     bars = overwrite_table(bars_of(spark, tables_dir), f"{out}/current_bars")
     quotes = read_table(spark, tables_dir, "indicator_quotes")
-    combined = features.combine(bars, alignment.indicator_panel(quotes))
+    combined = features.combine(bars, stored_panel(spark, tables_dir, out))
     overwrite_table(alignment.date_overlap(bars, quotes), f"{out}/log_date_overlap")
     overwrite_table(summaries.missing_profile(bars), f"{out}/log_missing")
     return overwrite_table(combined, f"{out}/combined")
@@ -120,7 +125,7 @@ FROM b LEFT JOIN pd ON b.date = pd.date GROUP BY b.symbol
 def preprocess_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the daily percent return and 14-row return volatility to the combined table and write it."""
     out = run_folder(spark, "preprocess_series")
-    pre = features.preprocess(combined_of(spark, tables_dir))
+    pre = features.preprocess(combined_of(spark, tables_dir, stored_panel(spark, tables_dir, out)))
     written = overwrite_table(pre, f"{out}/preprocessed")
     return written.select("symbol", "date", "close", "pct_change", "volatility_14d")
 
@@ -216,12 +221,13 @@ FROM macro {W}
 def build_features(spark: SparkSession, tables_dir: str, causal: bool = False) -> DataFrame:
     """Derive the 124-column feature and label table per symbol and write it."""
     out = run_folder(spark, "build_features")
-    pre = features.preprocess(combined_of(spark, tables_dir))
+    pre = features.preprocess(combined_of(spark, tables_dir, stored_panel(spark, tables_dir, out)))
     table = features.feature_table(pre, causal=causal)
     return overwrite_table(table, f"{out}/features")
 
 
-def feature_table_of(spark: SparkSession, tables_dir: str, causal: bool = False) -> DataFrame:
-    """The feature table as a lazy plan (not written)."""
-    return features.feature_table(features.preprocess(combined_of(spark, tables_dir)), causal=causal)
+def feature_table_of(spark: SparkSession, tables_dir: str, causal: bool = False, out: str | None = None) -> DataFrame:
+    """The feature table as a lazy plan (not written); with ``out``, the panel is stored there first."""
+    panel = stored_panel(spark, tables_dir, out) if out else None
+    return features.feature_table(features.preprocess(combined_of(spark, tables_dir, panel)), causal=causal)
 
