@@ -1,6 +1,7 @@
 """Column-level helpers shared by all operators."""
 
 from tidemark.functions.columns import div, finite_or_null, is_infinite, pct_change_from
+from tidemark.functions.joins import broadcast_if_small
 from tidemark.functions.windows import (
     by_symbol,
     full,
@@ -11,6 +12,7 @@ from tidemark.functions.windows import (
 )
 
 __all__ = [
+    "broadcast_if_small",
     "by_symbol",
     "div",
     "finite_or_null",
