@@ -32,3 +32,20 @@ def test_row_width_counts_strings_wider():
         schema = StructType([StructField("a", DoubleType()), StructField("b", StringType())])
 
     assert row_width(Stub()) == 8 + 32
+
+
+def test_combined_stage_is_the_same_when_the_panel_is_shuffled(spark, tiny_dir, monkeypatch):
+    from tidemark.jobs import market
+    from tidemark.operators import alignment
+
+    broadcast = market.combined_of(spark, tiny_dir)
+    expected = sorted(broadcast.collect())
+    monkeypatch.setattr(alignment, "broadcast_if_small", lambda small: small)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = market.combined_of(spark, tiny_dir)
+        assert "BroadcastHashJoin" not in _plan(shuffled)
+        assert sorted(shuffled.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
