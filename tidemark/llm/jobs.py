@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, exact_dedup, url_reputation
+from tidemark.llm import byte_bpe, exact_dedup, near_dedup, url_reputation
 
 URL_RULES = (
     ("allow", "com", "/"),
@@ -61,3 +61,8 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = labels.select(F.col("doc_id").alias("number"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     outcomes = pages.select(url_reputation.url_host(F.col("url")).alias("host"), number.alias("number")).join(bad, "number", "left")
     return url_reputation.judge_urls(pages, outcomes, URL_RULES)
+
+
+def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of every document; the smallest id of a group stays."""
+    return near_dedup.find_near_copies(read(spark, tables_dir, "documents"))
