@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, exact_dedup, near_dedup, url_reputation
+from tidemark.llm import byte_bpe, exact_dedup, near_dedup, substring_dedup, url_reputation
 
 URL_RULES = (
     ("allow", "com", "/"),
@@ -66,3 +66,10 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document; the smallest id of a group stays."""
     return near_dedup.find_near_copies(read(spark, tables_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every document before and after cutting passages that an earlier document has."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = substring_dedup.remove_repeats(docs, keep_layout=False)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
