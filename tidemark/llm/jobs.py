@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, exact_dedup, near_dedup, substring_dedup, url_reputation
+from tidemark.llm import byte_bpe, exact_dedup, near_dedup, packing, substring_dedup, toxicity, url_reputation
 
 URL_RULES = (
     ("allow", "com", "/"),
@@ -73,3 +73,22 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     kept = substring_dedup.remove_repeats(docs, keep_layout=False)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens in pieces, placed in sequences of 2048 tokens."""
+    pieces = packing.cut_documents(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(pieces)
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training and only used to measure it."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that never sees the held-out labels."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    model = toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"))))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted, "sentences")

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -58,7 +59,7 @@ def rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``max_bytes`` in ``column``, one row at least."""
-    lengths = np.array(pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
+    lengths = np.array(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), np.int64)
     part = np.cumsum(lengths) // max_bytes
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(lengths)]
     for start, end in zip(edges, edges[1:], strict=False):
