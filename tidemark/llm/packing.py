@@ -27,7 +27,7 @@ from tidemark.llm.storage import stored
 from tidemark.llm.text import slices
 
 SEQUENCE = 2048
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 #: Pieces of one length that are ranked in one task.
 RANKED = 500_000
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
