@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, exact_dedup, near_dedup, packing, substring_dedup, toxicity, url_reputation
+from tidemark.llm import byte_bpe, exact_dedup, html_extraction, license_scan, near_dedup, packing, substring_dedup, toxicity, url_reputation
 
 URL_RULES = (
     ("allow", "com", "/"),
@@ -92,3 +92,15 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"))))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return toxicity.score(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted, "sentences")
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, by trees trained on paragraphs of the documents."""
+    model = html_extraction.fit(read(spark, tables_dir, "documents"))
+    texts = html_extraction.extract_text(read(spark, tables_dir, "pages"), model)
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices of every document, with the words in which they differ from the usual wording."""
+    return license_scan.scan_licenses(read(spark, tables_dir, "documents"))
