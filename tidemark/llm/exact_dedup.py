@@ -158,11 +158,11 @@ def update_index(index: DataFrame | None, digests: DataFrame, deleted: DataFrame
     new = digests.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("copies"), F.lit(INSERT).alias("change"))
     changes = new.mapInArrow(_fold(flush=True), ENTRY).withColumns({"change": F.lit(INSERT), "step": F.lit(2)})
     if deleted is not None:
-        gone = deleted.select("digest", F.lit(None).cast("bigint"), F.lit(0).cast("bigint"), F.lit(DELETE), F.lit(1))
-        changes = changes.union(gone)
+        gone = deleted.select("digest").withColumns({"keep_id": F.lit(None).cast("bigint"), "copies": F.lit(0).cast("bigint"), "change": F.lit(DELETE), "step": F.lit(1)})
+        changes = changes.unionByName(gone)
     if index is not None:
-        old = index.select("digest", "keep_id", "copies", F.lit(INSERT), F.lit(0))
-        changes = old.union(changes)
+        old = index.select("digest", "keep_id", "copies").withColumns({"change": F.lit(INSERT), "step": F.lit(0)})
+        changes = changes.unionByName(old)
     rows = digests.count() + (index.count() if index is not None else 0)
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // SHARD_DIGESTS))
     dealt = changes.repartition(shards, "digest")
