@@ -20,7 +20,6 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -204,7 +203,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(name)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", max_bytes=1_500_000):
                 encoded = bpe.encode(part["text"].to_pylist())
                 offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)], dtype=np.int32)
                 ids = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
@@ -218,9 +217,9 @@ def decoder(df: DataFrame, ranks_file: str):
     """A column function from an array of ids to the bytes they stand for."""
     name = _shipped(df, ranks_file)
 
-    @F.pandas_udf("binary")
-    def decode_ids(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def decode_ids(ids: pa.Array) -> pa.Array:
         bpe = _loaded(name)
-        return ids.map(lambda row: b"" if row is None else bpe.decode(row.tolist()))
+        return pa.array((bpe.decode(row.as_py() or ()) for row in ids), pa.binary(), size=len(ids))
 
     return decode_ids
