@@ -44,7 +44,7 @@ def normalize_columns(df: DataFrame, since: str = "1980-01-01") -> DataFrame:
     out.append(date_value.alias("date"))
     for field in BAR_FIELDS:
         if field == "close":
-            out.append(F.col(price_col).cast("double").alias("close"))
+            out.append(F.col(price_col).try_cast("double").alias("close"))
         elif field in lower:
             dtype = "bigint" if field == "volume" else "double"
             out.append(F.col(lower[field]).try_cast(dtype).alias(field))

@@ -39,7 +39,9 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def is_json_object(body: Column) -> Column:
-    return F.json_object_keys(body).isNotNull()
+    """Whether ``body`` is one JSON object with nothing behind it (the parser alone ignores trailing text)."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def triage_status(body: Column) -> Column:
@@ -48,7 +50,7 @@ def triage_status(body: Column) -> Column:
     note = F.get_json_object(body, "$.Note")
     return (
         F.when(F.length(body) < MIN_BODY_CHARS, F.lit("short"))
-        .when(keys.isNull(), F.lit("invalid_json"))
+        .when(~is_json_object(body), F.lit("invalid_json"))
         .when(F.array_contains(keys, "Error Message"), F.lit("error"))
         .when(F.coalesce(note.contains(RATE_LIMIT_TEXT), F.lit(False)), F.lit("rate_limit"))
         .when(~F.arrays_overlap(keys, F.array(*[F.lit(k) for k in DATA_KEYS])), F.lit("no_data"))

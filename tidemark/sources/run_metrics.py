@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 FILE_PREFIX = "seq2seq_evaluation_results_"
 FILE_SUFFIX = ".csv"
-STAMP_PATTERN = r"^\d{8}_\d{6}$"
+STAMP_PATTERN = r"^\d{8}_\d{4}[0-5]\d$"
 METRIC_COLUMNS = ("mse", "rmse", "mae", "r2")
 
 
