@@ -216,8 +216,10 @@ def compose_page(paragraphs: list[str], others: list[str], rng: np.random.Genera
 
 def fit(docs: DataFrame, text_col: str = "text", pages: int = TRAINING_PAGES) -> BoostedTrees:
     """Trees from composed pages; their texts are the paragraphs of ``pages`` documents at most."""
-    rows = docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"))
-    texts = [row["text"] for row in rows.orderBy(F.xxhash64("text")).limit(pages).collect()]
+    rows = docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
+    keys = [row["key"] for row in rows.select("key").distinct().orderBy("key").limit(pages).collect()]
+    chosen = rows.where(F.col("key") <= (keys[-1] if keys else 0)).distinct().orderBy("key", "text").limit(pages)
+    texts = [row["text"] for row in chosen.collect()]
     paragraphs = [[" ".join(p.split()) for p in text.split("\n") if p.strip()] for text in texts]
     paragraphs = [p for p in paragraphs if p] or [["Text."]]
     others = [p for document in paragraphs for p in document]
