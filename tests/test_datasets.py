@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidemark.jobs import datasets as jobs
 from tidemark.operators import datasets
-from tidemark.plans import training
+from tidemark.operators.alignment import indicator_panel
+from tidemark.plans import features, training
+from tidemark.sources.bars import current_bars
+from tidemark.sources.tables import read_table
 
 KEY = ["symbol", "date"]
 
@@ -67,7 +72,25 @@ def test_training_rows_have_no_statistics_from_later_splits(spark, tiny_dir):
     from tidemark.jobs import market
 
     table = market.feature_table_of(spark, tiny_dir, causal=True)
-    rows = training.training_rows(table).where("split = 'train'")
+    inputs = training.model_features(table)
+    labelled = training.labelled_rows(table)
+    rows = training.training_rows(labelled, training.fit_state(labelled, inputs), inputs).where("split = 'train'")
     # scaled training closes lie in [0, 1] because min and max come from training rows only
     lo, hi = rows.selectExpr("min(close)", "max(close)").first()
     assert 0.0 <= lo and hi <= 1.0
+
+
+def test_later_bars_change_no_earlier_model_input(spark, tiny_dir):
+    bars = current_bars(read_table(spark, tiny_dir, "bar_fetches")).where("symbol < 'AAAAAC'")
+    quotes = read_table(spark, tiny_dir, "indicator_quotes")
+    cut = F.col("date") <= F.lit("2015-06-30").cast("date")
+    if bars.where(cut).isEmpty():
+        cut = F.col("date") <= F.lit("2024-12-31").cast("date")
+    early = features.features_from_bars(bars.where(cut), indicator_panel(quotes.where(cut), causal=True), causal=True)
+    later = features.features_from_bars(bars, indicator_panel(quotes, causal=True), causal=True).where(cut)
+    inputs = ["symbol", "date", *training.model_features(early)]
+    assert len(inputs) == 117
+    a = early.select(inputs).toPandas().sort_values(["symbol", "date"], ignore_index=True)
+    b = later.select(inputs).toPandas().sort_values(["symbol", "date"], ignore_index=True)
+    assert len(a) > 0
+    pd.testing.assert_frame_equal(a, b)

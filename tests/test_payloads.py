@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidemark.jobs import payloads as jobs
@@ -19,6 +18,8 @@ CASES = [
     ("parse_economic", jobs.parse_economic, jobs.PARSE_ECONOMIC_SQL, None),
     ("valid_dates", jobs.valid_dates, jobs.VALID_DATES_SQL, ["payload_id", "date"]),
     ("ingest_payloads", jobs.ingest_payloads, jobs.INGEST_PAYLOADS_SQL, ["symbol", "interval", "date"]),
+    ("bar_revisions", jobs.bar_revisions, jobs.BAR_REVISIONS_SQL, ["symbol", "date", "fetched_at"]),
+    ("reconcile_bar_sources", jobs.reconcile_bar_sources, jobs.RECONCILE_BAR_SOURCES_SQL, ["symbol", "date"]),
 ]
 
 
@@ -53,4 +54,14 @@ def test_bars_round_trip_through_bodies(spark):
     assert not got["2024-06-28"].valid and got["2024-06-28"].open is None
     winners = pl.newest_bars(pl.parse_bars(df).where("valid")).collect()
     assert sorted(r.date.isoformat() for r in winners) == ["2024-07-01", "2024-07-02"]
-    assert F is not None
+
+
+def test_a_malformed_entry_leaves_the_others(spark):
+    # Bodies made up for the test: entries that are text, null or a list instead of an object.
+    good = {"1. open": "10", "2. high": "11", "3. low": "9", "4. close": "10.5", "5. volume": "7"}
+    series = {"2024-07-01": good, "2024-07-02": "cut", "2024-07-03": None, "2024-07-04": [1], "2024-07-05": good}
+    body = json.dumps({"Meta Data": {"2. Symbol": "TEST"}, "Time Series (Daily)": series})
+    rows = [(1, "TEST", "TIME_SERIES_DAILY", dt.datetime(2024, 7, 6), body)]
+    df = spark.createDataFrame(rows, "payload_id long, symbol string, function string, fetched_at timestamp, body string")
+    got = {r.date_text: (r.valid, r.close) for r in pl.parse_bars(df).collect()}
+    assert got == {d: (True, 10.5) if v is good else (False, None) for d, v in series.items()}

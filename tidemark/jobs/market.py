@@ -26,17 +26,17 @@ COMBINED_COLUMNS = (
 )
 
 
-def panel_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alignment.indicator_panel(read_table(spark, tables_dir, "indicator_quotes"))
+def panel_of(spark: SparkSession, tables_dir: str, causal: bool = False) -> DataFrame:
+    return alignment.indicator_panel(read_table(spark, tables_dir, "indicator_quotes"), causal=causal)
 
 
 def combined_of(spark: SparkSession, tables_dir: str, panel: DataFrame | None = None) -> DataFrame:
     return features.combine(bars_of(spark, tables_dir), panel if panel is not None else panel_of(spark, tables_dir))
 
 
-def stored_panel(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def stored_panel(spark: SparkSession, tables_dir: str, out: str, causal: bool = False) -> DataFrame:
     """Write the panel once under ``out`` and read it back: its size check and its join then read a small file."""
-    return overwrite_table(panel_of(spark, tables_dir), f"{out}/panel")
+    return overwrite_table(panel_of(spark, tables_dir, causal), f"{out}/panel")
 
 
 # --- panel ------------------------------------------------------------------
@@ -228,6 +228,6 @@ def build_features(spark: SparkSession, tables_dir: str, causal: bool = False) -
 
 def feature_table_of(spark: SparkSession, tables_dir: str, causal: bool = False, out: str | None = None) -> DataFrame:
     """The feature table as a lazy plan (not written); with ``out``, the panel is stored there first."""
-    panel = stored_panel(spark, tables_dir, out) if out else None
-    return features.feature_table(features.preprocess(combined_of(spark, tables_dir, panel)), causal=causal)
+    panel = stored_panel(spark, tables_dir, out, causal) if out else panel_of(spark, tables_dir, causal)
+    return features.features_from_bars(bars_of(spark, tables_dir), panel, causal)
 

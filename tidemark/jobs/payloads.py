@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import run_folder
+from tidemark.sources import bars
 from tidemark.sources import payloads as pl
 from tidemark.sources.sinks import overwrite_table
 from tidemark.sources.tables import read_table
@@ -186,8 +187,7 @@ def ingest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = overwrite_table(pl.parse_bars(staged.where(F.col("status") == "ok")), f"{out}/decoded_entries")
     overwrite_table(decoded.where(~F.col("valid") | F.col("date").isNull()), f"{out}/quarantine_entries")
     usable = decoded.where(F.col("valid") & F.col("date").isNotNull())
-    bars = pl.newest_bars(usable)
-    written = overwrite_table(bars, f"{out}/bars", partition_by=["interval"])
+    written = overwrite_table(pl.newest_bars(usable), f"{out}/bars", partition_by=["interval"])
     return written.select("symbol", "interval", "date", *BAR_COLUMNS, "payload_id")
 
 
@@ -205,3 +205,40 @@ SELECT symbol, interval, date, open, high, low, close, volume, payload_id FROM d
 WHERE valid AND date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol, interval, date ORDER BY fetched_at DESC, payload_id DESC) = 1"""
 )
+
+
+def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List every bar that a later fetch changed, with old and new values: the history that the vendor rewrote."""
+    return bars.bar_revisions(read_table(spark, tables_dir, "bar_fetches"))
+
+
+_VALUES = ", ".join(BAR_COLUMNS)
+
+
+def _differing_sql(old: str, new: str) -> str:
+    cases = ", ".join(f"CASE WHEN {old}.{c} IS DISTINCT FROM {new}.{c} THEN '{c}' END" for c in BAR_COLUMNS)
+    return f"[x FOR x IN [{cases}] IF x IS NOT NULL]"
+
+
+BAR_REVISIONS_SQL = f"""WITH d AS (SELECT DISTINCT symbol, date, fetched_at, {_VALUES} FROM bar_fetches),
+n AS (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at) AS i FROM d),
+r AS (SELECT b.symbol, b.date, b.fetched_at, a.fetched_at AS previous_fetched_at, {_differing_sql('a', 'b')} AS changed,
+  a.close AS old_close, b.close AS new_close, a.volume AS old_volume, b.volume AS new_volume
+  FROM n b JOIN n a ON a.symbol = b.symbol AND a.date = b.date AND a.i = b.i - 1)
+SELECT * FROM r WHERE len(changed) > 0"""
+
+
+def reconcile_bar_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the daily bars decoded from vendor payloads with the current fetched bars."""
+    fetched = bars.current_bars(read_table(spark, tables_dir, "bar_fetches"), keep_null_close=True)
+    return bars.reconcile_bars(fetched, ingest_payloads(spark, tables_dir).where(F.col("interval") == "daily"))
+
+
+RECONCILE_BAR_SOURCES_SQL = f"""WITH p AS (SELECT * FROM ({INGEST_PAYLOADS_SQL}) WHERE interval = 'daily'),
+f AS (SELECT * FROM bar_fetches QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC) = 1),
+j AS (SELECT coalesce(f.symbol, p.symbol) AS symbol, coalesce(f.date, p.date) AS date, f.close AS fetched_close,
+  p.close AS payload_close, f.symbol IS NOT NULL AS in_f, p.symbol IS NOT NULL AS in_p, {_differing_sql('f', 'p')} AS names
+  FROM f FULL JOIN p ON f.symbol = p.symbol AND f.date = p.date)
+SELECT symbol, date, CASE WHEN NOT in_p THEN 'only_fetched' WHEN NOT in_f THEN 'only_payload'
+    WHEN len(names) = 0 THEN 'equal' ELSE 'differs' END AS status,
+  CASE WHEN in_f AND in_p THEN names END AS differing, fetched_close, payload_close FROM j"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.joins import broadcast_if_small
-from tidemark.operators.cleaning import fill_gaps
+from tidemark.operators.cleaning import fill_gaps, forward_fill
 
 PANEL_INDICATORS = ("spy", "europe", "eurusd", "crude_oil_etf", "treasury_etf")
 MACRO_INDICATORS = ("gdp", "inflation")
@@ -31,29 +31,36 @@ def pivot_indicators(quotes: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def indicator_panel(quotes: DataFrame, names: Sequence[str] = PANEL_INDICATORS) -> DataFrame:
+def unfilled_panel(quotes: DataFrame, names: Sequence[str] = PANEL_INDICATORS) -> DataFrame:
+    """Wide panel with its gaps as delivered and ``is_trading_day = 1``."""
+    return pivot_indicators(quotes, names).withColumn("is_trading_day", F.lit(1))
+
+
+def indicator_panel(quotes: DataFrame, names: Sequence[str] = PANEL_INDICATORS, causal: bool = False) -> DataFrame:
     """Wide panel filled forward then backward in date order, with ``is_trading_day = 1``.
 
-    A column with no value at all stays null.
+    A column with no value at all stays null.  With ``causal``, dates before a
+    column's first value stay null too: nothing is taken from a later date.
     """
     wide = pivot_indicators(quotes, names)
     # One row per calendar date: a single ordered partition stays small.
     ordered = Window.orderBy("date")
     run = ordered.rowsBetween(Window.unboundedPreceding, 0)
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled = [
-        F.coalesce(F.last(c, ignorenulls=True).over(run), F.first(c, ignorenulls=True).over(everything)).alias(c)
-        for c in names
-    ]
+    filled = []
+    for c in names:
+        known = F.last(c, ignorenulls=True).over(run)
+        filled.append((known if causal else F.coalesce(known, F.first(c, ignorenulls=True).over(everything))).alias(c))
     return wide.select("date", *filled, F.lit(1).alias("is_trading_day"))
 
 
-def join_panel(bars: DataFrame, panel: DataFrame, fill: bool = True) -> DataFrame:
+def join_panel(bars: DataFrame, panel: DataFrame, fill: bool = True, causal: bool = False) -> DataFrame:
     """Left-join each bar to the panel on the day, then fill gaps per symbol.
 
     Join-then-fill is not an as-of join: a panel value dated on a day with no
     bar is never used.  The panel has one row per date, so it is normally
-    small enough to broadcast; its size is checked first.
+    small enough to broadcast; its size is checked first.  With ``causal``,
+    gaps take earlier values only.
     """
     value_cols = [c for c in bars.columns if c not in ("symbol", "date")]
     panel_cols = [c for c in panel.columns if c != "date"]
@@ -65,7 +72,8 @@ def join_panel(bars: DataFrame, panel: DataFrame, fill: bool = True) -> DataFram
     joined = joined.select(
         "symbol", "date", *[F.when(~F.isnan(c), F.col(c)).alias(c) if c in floats else F.col(c) for c in [*value_cols, *panel_cols]]
     )
-    return fill_gaps(joined, [*value_cols, *panel_cols])
+    fill_columns = forward_fill if causal else fill_gaps
+    return fill_columns(joined, [*value_cols, *panel_cols])
 
 
 def date_overlap(bars: DataFrame, quotes: DataFrame, names: Sequence[str] = PANEL_INDICATORS) -> DataFrame:

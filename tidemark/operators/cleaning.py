@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from tidemark.functions.columns import div, is_infinite
 from tidemark.functions.windows import by_symbol, running, whole_series
@@ -99,7 +98,3 @@ def clip_extremes(df: DataFrame, value: str, train: str = "_train", bound: float
     return df.withColumn("clipped", F.coalesce(clipped, F.lit(False))).withColumn(
         "value", F.when(F.col(value).isNull(), F.lit(None).cast("double")).when(F.col("clipped"), limited).otherwise(F.col(value))
     )
-
-
-def is_floating(df: DataFrame, c: str) -> bool:
-    return isinstance(df.schema[c].dataType, (DoubleType, FloatType))

@@ -10,9 +10,10 @@ window family then goes into a few layered ``select``s over one shuffle on
 symbol.  This avoids both a join on ``(symbol, date)`` and sending the wide
 table through Python.
 
-``causal=True`` removes look-ahead for training: labels and warm-up gaps are
-never filled from later rows (no backward fill, no series-mean fills), and
-the nine label columns are kept apart from the model inputs.
+``causal=True`` removes look-ahead for training in every stage: gaps take
+earlier values only (no backward fill, no series means), labels are never
+filled, and the nine label columns are kept apart from the model inputs.
+``fill=False`` leaves every gap as it is, to report on the inputs themselves.
 """
 
 from __future__ import annotations
@@ -34,14 +35,14 @@ LABELS = tuple(
 TARGETS = tuple(f"price_target_{k}d" for k in returns.HORIZONS)
 
 
-def combine(bars: DataFrame, panel: DataFrame) -> DataFrame:
+def combine(bars: DataFrame, panel: DataFrame, causal: bool = False, fill: bool = True) -> DataFrame:
     """Bars joined to the panel on the day, then filled forward, backward and with zero per symbol."""
     cols = bars.select(*KEY, "open", "high", "low", "close", "volume")
-    return join_panel(cols, panel, fill=True)
+    return join_panel(cols, panel, fill=fill, causal=causal)
 
 
-def preprocess(combined: DataFrame, period: int = 14) -> DataFrame:
-    """Add ``pct_change`` (0 on row 1) and ``volatility_14d`` (warm-up: series mean)."""
+def preprocess(combined: DataFrame, period: int = 14, causal: bool = False) -> DataFrame:
+    """Add ``pct_change`` (0 on row 1) and ``volatility_14d`` (warm-up: series mean, null with ``causal``)."""
     pc = F.lag("close", 1).over(by_symbol())
     r = finite_or_null(F.lit(100.0) * (F.try_divide(F.col("close"), pc) - F.lit(1.0)))
     staged = combined.select(
@@ -49,8 +50,8 @@ def preprocess(combined: DataFrame, period: int = 14) -> DataFrame:
         returns.daily_return_column().alias("pct_change"),
         full(F.stddev_samp, r, period).alias("_vol"),
     )
-    vol = F.coalesce(F.col("_vol"), F.avg("_vol").over(whole_series())).alias(f"volatility_{period}d")
-    return staged.select(*[c for c in staged.columns if c != "_vol"], vol)
+    vol = F.col("_vol") if causal else F.coalesce(F.col("_vol"), F.avg("_vol").over(whole_series()))
+    return staged.select(*[c for c in staged.columns if c != "_vol"], vol.alias(f"volatility_{period}d"))
 
 
 def _recurrence_pass(pre: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def feature_order(base_cols: list[str]) -> list[str]:
     ]
 
 
-def feature_table(pre: DataFrame, causal: bool = False) -> DataFrame:
+def feature_table(pre: DataFrame, causal: bool = False, fill: bool = True) -> DataFrame:
     """All feature families and labels over the preprocessed table.
 
     Window aggregates are computed once each in the first layer (Spark does
@@ -144,13 +145,15 @@ def feature_table(pre: DataFrame, causal: bool = False) -> DataFrame:
     finite_k0 = F.when(~F.col("_k0").isin(float("inf"), float("-inf")), F.col("_k0"))
     k = F.col("_k0") if causal else F.coalesce(F.col("_k0"), F.avg(finite_k0).over(whole_series()))
     layer3 = layer2.select("*", k.alias("stoch_k"))
-    d0 = F.when(F.row_number().over(by_symbol()) >= 3, F.avg("stoch_k").over(by_symbol().rowsBetween(-2, 0)))
+    d0 = full(F.avg, "stoch_k", 3) if causal else F.when(
+        F.row_number().over(by_symbol()) >= 3, F.avg("stoch_k").over(by_symbol().rowsBetween(-2, 0))
+    )
     layer4 = layer3.select("*", d0.alias("_d0"))
     d = F.col("_d0") if causal else F.coalesce(F.col("_d0"), F.avg("_d0").over(whole_series()))
     table = layer4.select(*feature_order(base_cols)[: len(base_cols)], *[
         (d.alias("stoch_d") if c == "stoch_d" else F.col(c)) for c in feature_order(base_cols)[len(base_cols):]
     ])
-    return fill_features(table, causal)
+    return fill_features(table, causal) if fill else table
 
 
 def fill_features(table: DataFrame, causal: bool = False) -> DataFrame:
@@ -176,4 +179,4 @@ def fill_features(table: DataFrame, causal: bool = False) -> DataFrame:
 
 
 def features_from_bars(bars: DataFrame, panel: DataFrame, causal: bool = False) -> DataFrame:
-    return feature_table(preprocess(combine(bars, panel)), causal)
+    return feature_table(preprocess(combine(bars, panel, causal), causal=causal), causal)

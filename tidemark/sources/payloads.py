@@ -3,6 +3,7 @@
 Bodies are JSON text of up to tens of kilobytes.  Triage reads only the
 top-level keys (``json_object_keys`` skips nested values); decoding uses
 ``from_json`` with a declared map schema, then ``explode`` and ``try_cast``.
+Each entry is parsed on its own, so a malformed one never costs its payload's others.
 Everything is a per-row projection, so payloads never leave their partition
 until the final newest-wins reduction on the bar key.
 """
@@ -28,7 +29,9 @@ VOLUME_FIELD = "5. volume"
 MIN_BODY_CHARS = 50
 RATE_LIMIT_TEXT = "API call frequency"
 
-_ENTRIES = MapType(StringType(), MapType(StringType(), StringType()))
+# Entry date -> the entry's own JSON text.
+_ENTRIES = MapType(StringType(), StringType())
+_FIELDS = MapType(StringType(), StringType())
 STOCK_SCHEMA = StructType([StructField(k, _ENTRIES, True) for k, _ in STOCK_SERIES])
 FX_SCHEMA = StructType([StructField(FX_SERIES, _ENTRIES, True)])
 ECONOMIC_SCHEMA = StructType([StructField(ECONOMIC_DATA, ArrayType(MapType(StringType(), StringType())), True)])
@@ -81,14 +84,19 @@ def _field_value(fields: Column, name: str) -> tuple[Column, Column]:
 
 
 def _decode_entries(entries: DataFrame, with_volume: bool) -> DataFrame:
-    """``fields`` map -> price columns and ``valid`` (numeric columns null when not valid)."""
+    """Entry text in ``fields`` -> price columns and ``valid`` (numeric columns null when not valid).
+
+    An entry that is no JSON object is not valid.
+    """
+    entries = entries.withColumn("fields", F.from_json("fields", _FIELDS))
     fields = F.col("fields")
     names = [*PRICE_FIELDS, *([VOLUME_FIELD] if with_volume else [])]
     out_names = ["open", "high", "low", "close", *(["volume"] if with_volume else [])]
     parsed = [_field_value(fields, n) for n in names]
-    valid = F.lit(True)
+    valid = fields.isNotNull()
     for _, ok in parsed:
         valid = valid & ok
+    valid = F.coalesce(valid, F.lit(False))
     cols = []
     for (value, _), out in zip(parsed, out_names):
         v = F.when(valid, value)
@@ -126,8 +134,7 @@ def parse_bars(payloads: DataFrame) -> DataFrame:
 
     A repeated payload row yields one set of rows.
     """
-    entries = stock_entries(payloads).dropDuplicates(["payload_id", "date_text"])
-    decoded = _decode_entries(entries, with_volume=True)
+    decoded = _decode_entries(stock_entries(payloads), with_volume=True).dropDuplicates(["payload_id", "date_text"])
     return decoded.select(
         "payload_id",
         "symbol",
@@ -152,8 +159,8 @@ def parse_fx(payloads: DataFrame) -> DataFrame:
     )
     entries = staged.where(F.col("entries").isNotNull()).select(
         "payload_id", "symbol", F.explode("entries").alias("date_text", "fields")
-    ).dropDuplicates(["payload_id", "date_text"])
-    decoded = _decode_entries(entries, with_volume=False).where("valid")
+    )
+    decoded = _decode_entries(entries, with_volume=False).where("valid").dropDuplicates(["payload_id", "date_text"])
     parts = F.split(F.col("symbol"), "/", 2)
     return decoded.select(
         "payload_id",
