@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
+from tidemark.sources import run_metrics
 from tidemark.jobs import evaluation, forecasts, runs
 
 PRED_KEY = ["symbol", "as_of", "horizon_days", "model_version"]
@@ -38,3 +39,15 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql, key):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), sql, tables, key=key, rel=1e-9, abs_=1e-9)
+
+
+def test_store_keeps_runs_and_replaces_one_version(spark, tmp_path):
+    store = str(tmp_path / "store")
+
+    def run(version, mse):
+        return spark.createDataFrame([(version, "1d", mse, 1.0, 1.0, 0.5)], "version string, horizon string, mse double, rmse double, mae double, r2 double")
+
+    run_metrics.append_runs(run("20250101_120000", 1.0), store)
+    run_metrics.append_runs(run("20250102_120000", 2.0), store)
+    stored = run_metrics.append_runs(run("20250101_120000", 3.0), store).collect()
+    assert sorted((r.version, r.mse) for r in stored) == [("20250101_120000", 3.0), ("20250102_120000", 2.0)]

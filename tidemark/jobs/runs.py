@@ -132,11 +132,15 @@ METRICS_REPORT_SQL = r"""WITH u AS (
 SELECT *, coalesce(timestamp = (SELECT max(timestamp) FROM u), false) AS latest FROM u"""
 
 
-def write_run_metrics(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
+def write_run_metrics(
+    spark: SparkSession, tables_dir: str, file_name: str | None = None, store: str | None = None
+) -> DataFrame:
     """Append one run's per-horizon metrics to a metrics store under its version stamp.
 
     By default the run is the newest file (greatest stamp, then name); its run
-    time is the stamp in its name.  Rewriting a version replaces only it.
+    time is the stamp in its name.  ``store`` names the folder of a lasting
+    store; runs add up there, and rewriting a version replaces only it.
+    Returns the store.
     """
     runs = runs_of(spark, tables_dir)
     if file_name is None:
@@ -145,10 +149,8 @@ def write_run_metrics(spark: SparkSession, tables_dir: str, file_name: str | Non
         rows = runs.where(F.col("file_name") == newest)
     else:
         rows = runs.where(F.col("file_name") == F.lit(file_name))
-    store = f"{run_folder(spark, 'write_run_metrics')}/metrics_store"
-    rm.write_run_metrics(rows, F.col("timestamp"), store)
-    stored = spark.read.parquet(store)
-    return stored.select("version", "horizon", *METRICS)
+    store = store or f"{run_folder(spark, 'write_run_metrics')}/metrics_store"
+    return rm.append_runs(rows.withColumn("version", rm.format_version(F.col("timestamp"))), store)
 
 
 WRITE_RUN_METRICS_SQL = (

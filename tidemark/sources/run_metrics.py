@@ -1,20 +1,25 @@
 """Evaluation run metrics: one file per training run, one line per horizon.
 
 The run time lives in the file name (``..._yyyyMMdd_HHmmss.csv``).  Reading
-derives ``version`` and ``timestamp`` from it; writing appends a run under its
-version with dynamic partition overwrite, so rewriting one version replaces
-only that version's files.
+derives ``version`` and ``timestamp`` from it.  The metrics store only ever
+grows: every write adds one file per version, and readers take each version's
+newest write.  Rewriting a version so replaces it in one step, and no reader
+sees it missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FILE_PREFIX = "seq2seq_evaluation_results_"
 FILE_SUFFIX = ".csv"
 STAMP_PATTERN = r"^\d{8}_\d{4}[0-5]\d$"
 METRIC_COLUMNS = ("mse", "rmse", "mae", "r2")
+STORE_SCHEMA = "horizon string, mse double, rmse double, mae double, r2 double, write_id string, version string"
 
 
 def stamp_to_timestamp(stamp: Column) -> Column:
@@ -69,17 +74,19 @@ def format_version(run_time: Column) -> Column:
     return F.date_format(run_time, "yyyyMMdd_HHmmss")
 
 
-def write_run_metrics(rows: DataFrame, run_time: Column, store_path: str) -> DataFrame:
-    """Append one run's per-horizon rows to the store, partitioned by version.
+def append_runs(rows: DataFrame, store_path: str) -> DataFrame:
+    """Add runs (``version``, ``horizon`` and the metrics) to the store and return the whole store.
 
-    Dynamic partition overwrite makes rewriting a version replace exactly that
-    version's partition; other versions are untouched.
+    A run has one row per horizon, so one task writes each version as one file.
     """
-    out = rows.select(format_version(run_time).alias("version"), "horizon", *METRIC_COLUMNS)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(store_path)
-    )
-    return out
+    write_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    out = rows.select("version", "horizon", *METRIC_COLUMNS, F.lit(write_id).alias("write_id"))
+    out.coalesce(1).write.mode("append").partitionBy("version").parquet(store_path)
+    return read_store(rows.sparkSession, store_path)
+
+
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """Every stored run: ``version, horizon`` and the metrics of each version's newest write."""
+    newest = F.max("write_id").over(Window.partitionBy("version"))
+    stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).withColumn("_newest", newest)
+    return stored.where(F.col("write_id") == F.col("_newest")).select("version", "horizon", *METRIC_COLUMNS)
