@@ -36,7 +36,7 @@ TEMPLATES = (
     ("CC-BY-ND-4.0", "by-nd 4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "cc0", "Released into the public domain under CC0 1.0."),
     ("Proprietary", "rights reserved", "All rights reserved."),
-)
+)
 #: Lower-case words of which every template has at least one.
 SIGNS = ("licens", "licence", "permission is", "redistribution", "rights reserved", "public domain")
 COMPARED = 4
