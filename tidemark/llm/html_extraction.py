@@ -122,7 +122,7 @@ class Page:
             [depth, np.log1p(length), linked / (length + 1), length / nodes, stops / (words + 1), np.log1p(words), children, siblings,
              np.log1p(below[parent] / np.maximum(siblings, 1)), position / max(length[0], 1), length / max(length[0], 1), group, group[parent],
              around, main, in_around, in_main, group == 4, group == 3], axis=1,
-        )
+        )
 
     def text(self, odds: np.ndarray) -> str:
         """Blocks of the nodes kept by the likeliest consistent choice."""
