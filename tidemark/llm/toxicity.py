@@ -7,8 +7,9 @@ sentence explains.  Document labels alone train the sentence scores, which then
 name the offending sentences.
 
 The model is fitted on at most ``max_docs`` labelled documents, chosen by a
-hash of the id, and on the ``FEATURES`` words and beginnings that differ most
-between toxic and clean ones.  Scoring covers every document and whole texts.
+hash of the id, and on the ``FEATURES`` words and beginnings that speak most
+surely for toxic ones; chance companions of few labels would only take weight
+from the words that matter.  Scoring covers every document and whole texts.
 Null and empty texts have the score of the leak alone.
 """
 
@@ -21,13 +22,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_DOCS = 16_000
 FEATURES = 4_096
 #: Toxic documents that a word must occur in to become a feature.
-LEAST_DOCS = 3
+LEAST_DOCS = 2
+#: Standard errors by which its log odds ratio between toxic and clean documents must exceed zero.
+LEAST_EVIDENCE = 2.0
 BEGINNING = 4
 THRESHOLD = 0.3
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
@@ -71,6 +74,13 @@ def _sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
     return docs.join(chosen, F.col("doc_id") == F.col("labelled")).select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
 
 
+def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """The log odds ratio of a feature in toxic against clean documents, in standard errors."""
+    a, b = toxic + 0.5, clean + 0.5
+    ratio = F.log(a / (n_toxic + 1 - a)) - F.log(b / (n_clean + 1 - b))
+    return ratio / F.sqrt(1 / a + 1 / b)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and clean documents of a task hold each feature."""
     counts = (Counter(), Counter())
@@ -127,8 +137,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Toxicit
     n_toxic, n = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < n_toxic < n:
         return ToxicityModel({}, 0.0, 1e-6)
-    gap = F.col("toxic") / n_toxic - F.col("clean") / (n - n_toxic)
-    names = [r["feature"] for r in counts.orderBy(F.desc(gap / F.sqrt(F.col("toxic") + F.col("clean"))), "feature").limit(FEATURES).collect()]
+    ranked = counts.select("feature", _evidence(F.col("toxic"), F.col("clean"), n_toxic, n - n_toxic).alias("evidence"))
+    ranked = ranked.where(F.col("evidence") > LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature")
+    names = [r["feature"] for r in ranked.limit(FEATURES).collect()]
     rows = sample.mapInArrow(_bags({name: k for k, name in enumerate(names)}), "toxic int, sentences array<array<int>>").toArrow()
     values = _learn(rows["toxic"].to_numpy(), rows["sentences"].to_pylist(), len(names))
     return ToxicityModel(dict(zip(names, values.tolist(), strict=False)), float(values[-2]), float(np.exp(values[-1])))
