@@ -89,16 +89,18 @@ COMBINED_CTE = (
 def combine_market_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join each symbol's daily bars to the panel on the day, fill gaps per symbol, and write the combined table.
 
-    The date overlap and missing-value counts per symbol are written beside
-    it as the stage's log tables.
+    The date overlap and the missing values per symbol and column before the
+    fill are written beside it as the stage's log tables.
     """
     out = run_folder(spark, "combine_market_data")
     # The current bars feed three outputs: write them once instead of deduplicating three times.
     bars = overwrite_table(bars_of(spark, tables_dir), f"{out}/current_bars")
     quotes = read_table(spark, tables_dir, "indicator_quotes")
-    combined = features.combine(bars, stored_panel(spark, tables_dir, out))
+    panel = stored_panel(spark, tables_dir, out)
+    combined = features.combine(bars, panel)
+    unfilled = features.combine(bars, panel, fill=False)
     overwrite_table(alignment.date_overlap(bars, quotes), f"{out}/log_date_overlap")
-    overwrite_table(summaries.missing_profile(bars), f"{out}/log_missing")
+    overwrite_table(summaries.missing_profile(unfilled, COMBINED_COLUMNS[2:]), f"{out}/log_missing")
     return overwrite_table(combined, f"{out}/combined")
 
 

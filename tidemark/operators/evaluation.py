@@ -58,19 +58,8 @@ def regression_metrics(pairs: DataFrame, group: Sequence[str] = GROUP) -> DataFr
     )
 
 
-def unscaled_metrics(pairs: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
-    """Price-unit errors with MAPE and R squared floored at zero."""
-    ape = F.abs(div(F.col("p") - F.col("y"), F.col("y")))
-    base = regression_metrics(pairs, group)
-    mape = pairs.groupBy(*group).agg((F.lit(100.0) * F.avg(ape)).alias("mape"))
-    return base.join(mape, list(group)).select(
-        *group, "mse", "rmse", "mae", "mape", F.greatest(F.lit(0.0), F.col("r2")).alias("r2")
-    )
-
-
-def price_space_metrics(pairs: DataFrame, group: Sequence[str] = GROUP, floor: float = 1e-4) -> DataFrame:
-    """Errors with a guarded percentage error (divisor at least ``floor``) and unfloored R squared."""
-    ape = F.abs(F.col("p") - F.col("y")) / F.greatest(F.lit(floor), F.abs(F.col("y")))
+def percentage_metrics(pairs: DataFrame, ape: Column, group: Sequence[str]) -> DataFrame:
+    """Errors with the mean of ``ape`` (absolute error as a share of the actual) in percent, from one aggregate."""
     e = F.col("p") - F.col("y")
     agg = pairs.groupBy(*group).agg(
         F.avg(e * e).alias("mse"),
@@ -84,6 +73,17 @@ def price_space_metrics(pairs: DataFrame, group: Sequence[str] = GROUP, floor: f
     )
 
 
+def unscaled_metrics(pairs: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
+    """Price-unit errors with MAPE and R squared floored at zero."""
+    errors = percentage_metrics(pairs, F.abs(div(F.col("p") - F.col("y"), F.col("y"))), group)
+    return errors.withColumn("r2", F.greatest(F.lit(0.0), F.col("r2")))
+
+
+def price_space_metrics(pairs: DataFrame, group: Sequence[str] = GROUP, floor: float = 1e-4) -> DataFrame:
+    """Errors with a guarded percentage error (divisor at least ``floor``) and unfloored R squared."""
+    return percentage_metrics(pairs, F.abs(F.col("p") - F.col("y")) / F.greatest(F.lit(floor), F.abs(F.col("y"))), group)
+
+
 def last_close_baseline(pairs: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
     """Model RMSE beside the RMSE of predicting the as-of close, and the skill ratio."""
     em, eb = F.col("p") - F.col("y"), F.col("base") - F.col("y")

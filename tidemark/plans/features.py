@@ -100,6 +100,22 @@ def feature_order(base_cols: list[str]) -> list[str]:
     ]
 
 
+def leading_gaps() -> set[str]:
+    """Features that are null only before their first value: no division, over inputs without gaps."""
+    r, i = returns, indicators
+    return {
+        *[f"close_lag_{k}" for k in r.LAGS],
+        *[f"close_sma_{n}" for n in r.SMA_PERIODS],
+        *[f"close_volatility_{n}" for n in r.VOLATILITY_PERIODS],
+        *[f"price_bb_{part}_{n}" for n in i.BOLLINGER_PERIODS for part in ("mid", "upper", "lower")],
+        *[f"price_momentum_{k}" for k in r.MOMENTUM_PERIODS],
+        *[f"price_diff_{k}d" for k in r.CHANGE_PERIODS],
+        *[f"volume_{kind}_{n}" for n in r.VOLUME_PERIODS for kind in ("sma", "std")],
+        "price_lag1_squared", "price_lag7_squared", "price_sma7_squared",
+        "price_lag1_lag7_interact", "price_lag1_sma7_interact",
+    }
+
+
 def feature_table(pre: DataFrame, causal: bool = False, fill: bool = True) -> DataFrame:
     """All feature families and labels over the preprocessed table.
 
@@ -160,8 +176,10 @@ def fill_features(table: DataFrame, causal: bool = False) -> DataFrame:
     """Final gap fill: forward, then backward, then zero for all-null columns.
 
     Infinity is kept (only missing values are filled).  In causal mode only
-    the forward fill runs, and labels are never filled.
+    the forward fill runs, and labels are never filled.  Features that are
+    null only at one end of a series get only that end's fill.
     """
+    leading = leading_gaps()
     out = []
     for name, dtype in table.dtypes:
         if name in KEY:
@@ -174,7 +192,13 @@ def fill_features(table: DataFrame, causal: bool = False) -> DataFrame:
             out.append(forward_filled(name).alias(name))
             continue
         zero = F.lit(0).cast(dtype)
-        out.append(F.coalesce(backward_filled(name), zero).alias(name))
+        if name in leading:
+            known = F.coalesce(name, F.first(name, ignorenulls=True).over(whole_series()))
+        elif name in TARGETS:
+            known = forward_filled(name)
+        else:
+            known = backward_filled(name)
+        out.append(F.coalesce(known, zero).alias(name))
     return table.select(*out)
 
 

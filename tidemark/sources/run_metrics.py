@@ -77,11 +77,11 @@ def format_version(run_time: Column) -> Column:
 def append_runs(rows: DataFrame, store_path: str) -> DataFrame:
     """Add runs (``version``, ``horizon`` and the metrics) to the store and return the whole store.
 
-    A run has one row per horizon, so one task writes each version as one file.
+    A run has one row per horizon; one task writes each version, as one file.
     """
     write_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     out = rows.select("version", "horizon", *METRIC_COLUMNS, F.lit(write_id).alias("write_id"))
-    out.coalesce(1).write.mode("append").partitionBy("version").parquet(store_path)
+    out.repartition("version").write.mode("append").partitionBy("version").parquet(store_path)
     return read_store(rows.sparkSession, store_path)
 
 
@@ -90,3 +90,42 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     newest = F.max("write_id").over(Window.partitionBy("version"))
     stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).withColumn("_newest", newest)
     return stored.where(F.col("write_id") == F.col("_newest")).select("version", "horizon", *METRIC_COLUMNS)
+
+
+def read_run_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per run file under ``path`` (a folder or glob): ``file_name, readable, rows``.
+
+    A readable file has the header ``Horizon,MSE,RMSE,MAE,R2`` and at least one
+    line after it, all well formed; ``rows`` holds these lines, with null for
+    an empty field.  Run files have a few lines, so each is read whole.  Files
+    of no bytes hold nothing and have no row.
+    """
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=f"{FILE_PREFIX}*{FILE_SUFFIX}")
+    lines = F.filter(F.split("value", r"\r?\n"), lambda line: F.trim(line) != "")
+    entry = "horizon string, mse double, rmse double, mae double, r2 double, malformed string"
+    parsed = F.transform(
+        F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))),
+        lambda line: F.from_csv(line, entry, {"columnNameOfCorruptRecord": "malformed"}),
+    )
+    staged = files.select(F.col("_metadata.file_name").alias("file_name"), lines.alias("lines")).withColumn("rows", parsed)
+    headed = F.coalesce(F.lower(F.get("lines", F.lit(0))) == "horizon,mse,rmse,mae,r2", F.lit(False))
+    sound = (F.size("rows") > 0) & F.forall("rows", lambda row: row["malformed"].isNull())
+    return staged.select("file_name", (headed & sound).alias("readable"), "rows")
+
+
+def import_run_files(spark: SparkSession, path: str, store_path: str) -> list[str]:
+    """Add the run files under ``path`` to the store; returns the names of unreadable files, which are skipped.
+
+    Importing a file again replaces its version's rows and no others.
+    """
+    files = read_run_files(spark, path)
+    rows = files.where("readable").select(version_from_file_name(F.col("file_name")).alias("version"), F.inline("rows"))
+    append_runs(rows, store_path)
+    return [r.file_name for r in files.where("not readable").select("file_name").orderBy("file_name").toLocalIterator()]
+
+
+def imported_runs(spark: SparkSession, store_path: str) -> DataFrame:
+    """The store's rows with the file name and run time that belong to each version."""
+    runs = read_store(spark, store_path).withColumn("version", F.coalesce("version", F.lit("")))
+    name = F.concat(F.lit(FILE_PREFIX), "version", F.lit(FILE_SUFFIX))
+    return runs.select(name.alias("file_name"), "version", stamp_to_timestamp(F.col("version")).alias("timestamp"), "horizon", *METRIC_COLUMNS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidemark.session import run_folder
 from tidemark.sources.series_csv import EmptySeriesError, ddl_of, read_series_csv, write_series_csv
 
 
@@ -27,14 +28,17 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Overwrite a stage table at ``path`` unless ``df`` is empty; return the stored table.
 
+    The rows are computed once, into a run folder, and checked there: a failed
+    or empty stage leaves the table at ``path`` as it was.
     ``fmt`` is ``parquet`` or ``csv`` (header CSV with the date first, read
     back with the written schema, so no inference pass is needed).
     """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unknown table format {fmt!r}; use 'parquet' or 'csv'")
+    df = overwrite_table(df, run_folder(df.sparkSession, "staged_table"))
     if df.isEmpty():
         raise EmptySeriesError(f"refusing to write an empty table to {path}")
     if fmt == "parquet":
         return overwrite_table(df, path)
-    if fmt == "csv":
-        write_series_csv(df, path)
-        return read_series_csv(df.sparkSession, path, schema=ddl_of(df)).select(*df.columns)
-    raise ValueError(f"unknown table format {fmt!r}; use 'parquet' or 'csv'")
+    write_series_csv(df, path)
+    return read_series_csv(df.sparkSession, path, schema=ddl_of(df)).select(*df.columns)
