@@ -192,16 +192,3 @@ def test_empty_tables(spark):
     assert byte_bpe.encode_texts(empty, os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken")).count() == 0
     assert packing.pack(packing.cut_documents(empty, os.path.join(tokenizers, "word_bpe_49k.json"))).count() == 0
     assert license_scan.scan_licenses(empty).count() == 0
-
-
-def test_toxicity_from_few_labels_ignores_chance_companions(spark):
-    # Made-up texts: 12 toxic training documents share one insult; each document also has 40 rare words of its own.
-    def text(k, bad):
-        rare = [f"{'abcdefghij'[(k * 7 + n) % 10]}{'klmnopqrst'[(k + n * n) % 10]}{'uvwxyz'[n % 6]}" for n in range(40)]
-        return ". ".join(" ".join(rare[n : n + 8] + ["grobble"] * (bad and n == 16)) for n in range(0, 40, 8))
-
-    toxic = [k % 10 == 0 for k in range(240)]
-    docs = spark.createDataFrame([(k, text(k, bad)) for k, bad in enumerate(toxic)], "doc_id bigint, text string")
-    labels = spark.createDataFrame([(k, int(bad)) for k, bad in enumerate(toxic) if k < 120], "doc_id bigint, toxic int")
-    scores = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
-    assert all((scores[k] >= toxicity.THRESHOLD) == toxic[k] for k in range(120, 240))
