@@ -183,6 +183,15 @@ def test_license_notices(spark):
     assert (found[2].notices[0].missing, found[2].notices[0].extra) == (["this"], ["the"]) or found[2].notices[0].missing == ["this"]
 
 
+def test_short_license_notices_in_the_wording_of_others():
+    """Made-up notices that begin like those of other licences."""
+    finder = license_scan.NoticeFinder()
+    found = lambda text: [n["license"] for n in finder.find(text)]
+    for name, license in [("CC BY 4.0", "CC-BY-4.0"), ("CC BY-SA 4.0", "CC-BY-SA-4.0"), ("CC BY-NC 4.0", "CC-BY-NC-4.0"), ("the MIT License", "MIT"), ("the BSD License", "BSD"), ("the Apache License, Version 2.0", "Apache-2.0")]:
+        for start in ("This work is licensed under", "This Source Code Form is licensed under"):
+            assert found(f"{start} {name}.") == [license], (start, name)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     tokenizers = os.environ["TOKENIZER_DIR"]

@@ -1,10 +1,10 @@
 """License notices in documents, found by how well a known notice helps to compress them.
 
-Sentences with a word typical of notices are candidates.  Each is compressed
-alone and with every template as a raw zstandard dictionary; the templates that
-save most are then compared word by word.  A notice counts when its
-distinguishing words (names and version numbers) are all there and few others
-differ; the differing words are returned.  Null texts have no notices.
+Sentences with a word typical of notices are candidates.  Each is compared word
+by word with every template whose distinguishing words (names and version
+numbers) it has.  A notice counts when few other words differ; the differing
+words are returned.  Of equally close templates, the one that saves most as a
+raw zstandard dictionary for the sentence wins.  Null texts have no notices.
 """
 
 from __future__ import annotations
@@ -39,7 +39,6 @@ TEMPLATES = (
 )
 #: Lower-case words of which every template has at least one.
 SIGNS = ("licens", "licence", "permission is", "redistribution", "rights reserved", "public domain")
-COMPARED = 4
 MOST_DIFFERENT = 0.34
 _SENTENCES = re.compile(r"""(?<=[.!?:])\s+(?=[A-Z"(©])|\n\s*\n""")
 _WRAPPED = re.compile(r"(?<![.!?:\n])\n(?!\s*\n)")
@@ -59,18 +58,23 @@ class NoticeFinder:
     def match(self, sentence: str) -> dict | None:
         """The notice that a sentence states, or None."""
         lower = sentence.lower()
-        block, words = lower.encode(), _WORDS.findall(lower)
+        words = _WORDS.findall(lower)
+        present = set(words)
+        likely = [t for t in self.templates if t[1] <= present]
+        if not likely:
+            return None
+        block = lower.encode()
         size = len(self.alone.compress(block))
-        saved = sorted(((1 - len(t[3].compress(block)) / size, -k) for k, t in enumerate(self.templates)), reverse=True)
+        saved = sorted(((1 - len(t[3].compress(block)) / size, -k) for k, t in enumerate(likely)), reverse=True)
         best = None
-        for gain, k in saved[:COMPARED]:
-            name, keys, template, _ = self.templates[-k]
+        for gain, k in saved:
+            name, keys, template, _ = likely[-k]
             same = [m for m in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if m.size]
-            if not same or gain <= 0 or not keys <= set(words):
-                continue
             inside = words[same[0].b : same[-1].b + same[-1].size]
             missing = [w for w in template if w not in inside]
             extra = [w for w in inside if w not in template]
+            if not keys <= set(inside):
+                continue
             if len(missing) + len(extra) <= MOST_DIFFERENT * len(template) and (best is None or len(missing) + len(extra) < len(best["missing"]) + len(best["extra"])):
                 best = {"license": name, "sentence": sentence, "saved": gain, "missing": missing, "extra": extra}
         return best
