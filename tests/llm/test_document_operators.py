@@ -192,6 +192,55 @@ def test_short_license_notices_in_the_wording_of_others():
             assert found(f"{start} {name}.") == [license], (start, name)
 
 
+GNU_HEADER = """    {0} is free software: you can redistribute it and/or modify
+    it under the terms of the GNU {1} Public License as published by
+    the Free Software Foundation, either version {2} of the License, or
+    (at your option) any later version.
+
+    {0} is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU {1} Public License for more details.
+"""
+
+
+@pytest.mark.parametrize(("license", "text"), [
+    ("GPL-3.0", GNU_HEADER.format("This program", "General", "3")),
+    ("GPL-2.0", GNU_HEADER.format("This program", "General", "2")),
+    ("LGPL-3.0", GNU_HEADER.format("This library", "Lesser General", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("This library", "Lesser General", "2.1")),
+    ("AGPL-3.0", GNU_HEADER.format("This program", "Affero General", "3")),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation."),
+    ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+    ("LGPL-3.0", "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License v3.0"),
+    ("MIT", "MIT License\n\nCopyright (c) 2020 Nobody"),
+    ("MIT", "# The MIT License (MIT)\nCopyright (c) 2020 Nobody"),
+    ("Apache-2.0", "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at'),
+    ("BSD", "BSD 3-Clause License\n\nCopyright (c) 2020, Nobody"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0\n=================================="),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."),
+    ("CC-BY-4.0", "Attribution 4.0 International\n\n====="),
+    ("CC-BY-4.0", "This work is released under CC BY 4.0."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("Proprietary", "Copyright 2020 Nobody. All rights\nreserved."),
+])
+def test_standard_headers_and_headings(license, text):
+    finder = license_scan.NoticeFinder()
+    names = lambda text: {n["license"] for n in finder.find(text)}
+    assert names(text) == {license}
+    for mark in (" * ", "# ", "// "):
+        assert names("\n".join(mark + line for line in text.split("\n"))) == {license}
+
+
+def test_mentions_of_a_license_are_no_notices():
+    finder = license_scan.NoticeFinder()
+    for text in ("He studied at MIT and has a driving license.", "Many people find the MIT License easy to read.", "The GNU General Public License has 3 known versions and many readers."):
+        assert finder.find(text) == []
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     tokenizers = os.environ["TOKENIZER_DIR"]

@@ -2,8 +2,8 @@
 
 Sentences with a word typical of notices are candidates.  Each is compared word
 by word with every template whose distinguishing words (names and version
-numbers) it has.  A notice counts when few other words differ; the differing
-words are returned.  Of equally close templates, the one that saves most as a
+numbers) it has.  A notice counts when few other words differ, a heading only
+when it stands alone; the differing words are returned.  Of equally close templates, the one that saves most as a
 raw zstandard dictionary for the sentence wins.  Null texts have no notices.
 """
 
@@ -18,41 +18,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor
 
+#: Licence, kind of GNU licence, version, and the date in its heading.
+GNU = (
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.0", "Lesser General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+)
+#: Licence, and the short and the long name of its Creative Commons terms.
+COMMONS = (
+    ("CC-BY-4.0", "BY", "Attribution"),
+    ("CC-BY-SA-4.0", "BY-SA", "Attribution-ShareAlike"),
+    ("CC-BY-NC-4.0", "BY-NC", "Attribution-NonCommercial"),
+    ("CC-BY-ND-4.0", "BY-ND", "Attribution-NoDerivatives"),
+    ("CC-BY-NC-SA-4.0", "BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("CC-BY-NC-ND-4.0", "BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
 #: Licence, the words that tell it from others, and a usual notice.
 TEMPLATES = (
     ("MIT", "mit", "Released under the MIT License."),
     ("MIT", "deal restriction", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction"),
     ("Apache-2.0", "apache 2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0", "gnu general 2", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "gnu general 3", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "gnu lesser 3", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "gnu affero 3", "This work is licensed under the GNU Affero General Public License, version 3."),
+    *((name, f"gnu {kind} {version}".lower(), f"This work is licensed under the GNU {kind} Public License, version {version}.") for name, kind, version, _ in GNU),
+    *((name, f"gnu {kind} {version}".lower(), f"{_FREE} {kind} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for name, kind, version, _ in GNU),
+    *((name, f"gnu {kind} {version}".lower(), f"{_FREE} {kind} Public License version {version} as published by the Free Software Foundation.") for name, kind, version, _ in GNU),
     ("BSD", "redistribution source binary", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("BSD", "bsd", "Released under the BSD License."),
+    ("BSD", "bsd-style", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("MPL-2.0", "mozilla 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "by 4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "by-sa 4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "by-nc 4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "by-nd 4.0", "Licensed under CC BY-ND 4.0."),
+    *((name, f"{short} 4.0".lower(), f"Licensed under CC {short} 4.0.") for name, short, _ in COMMONS),
+    *((name, f"commons {terms} 4.0".lower(), f"This work is licensed under a Creative Commons {terms} 4.0 International License.") for name, _, terms in COMMONS),
     ("CC0-1.0", "cc0", "Released into the public domain under CC0 1.0."),
+    ("CC0-1.0", "waived copyright neighboring", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Proprietary", "rights reserved", "All rights reserved."),
 )
-#: Lower-case words of which every template has at least one.
-SIGNS = ("licens", "licence", "permission is", "redistribution", "rights reserved", "public domain")
+#: The same for headings, which count only where they stand alone.
+HEADINGS = (
+    ("MIT", "mit license", "MIT License"),
+    ("MIT", "mit license", "The MIT License (MIT)"),
+    ("Apache-2.0", "apache 2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "apache 2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    *((name, f"gnu {kind} {version}".lower(), f"GNU {kind} Public License Version {version}") for name, kind, version, _ in GNU),
+    *((name, f"gnu {kind} {version}".lower(), f"GNU {kind} Public License Version {version}, {date}") for name, kind, version, date in GNU),
+    *((name, f"gnu {kind} v{float(version)}".lower(), f"GNU {kind} Public License v{float(version)}") for name, kind, version, _ in GNU),
+    ("BSD", "bsd license", "BSD License"),
+    ("BSD", "bsd 3-clause", "BSD 3-Clause License"),
+    ("BSD", "bsd 2-clause", "BSD 2-Clause License"),
+    ("MPL-2.0", "mozilla 2.0", "Mozilla Public License Version 2.0"),
+    *((name, f"{terms} 4.0".lower(), f"{terms} 4.0 International") for name, _, terms in COMMONS),
+    *((name, f"commons {terms} 4.0".lower(), f"Creative Commons {terms} 4.0 International Public License") for name, _, terms in COMMONS),
+    ("CC0-1.0", "cc0 universal", "CC0 1.0 Universal"),
+)
+#: Lower-case words of which every template has at least one; single words, as a line may end between two.
+SIGNS = ("licens", "licence", "permission", "redistribution", "reserved", "domain", "cc", "commons", "attribution", "waived")
 MOST_DIFFERENT = 0.34
 _SENTENCES = re.compile(r"""(?<=[.!?:])\s+(?=[A-Z"(©])|\n\s*\n""")
 _WRAPPED = re.compile(r"(?<![.!?:\n])\n(?!\s*\n)")
+#: What begins the lines of a comment in source code.
+_COMMENT = re.compile(r"^[ \t]*(?:/?\*+/?|//+|#+|;+|%+|--+|<!--)(?=\s|$)", re.M)
 _WORDS = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 NOTICES = "array<struct<license:string,sentence:string,saved:double,missing:array<string>,extra:array<string>>>"
 
 
 class NoticeFinder:
-    def __init__(self, templates: tuple[tuple[str, str, str], ...] = TEMPLATES):
+    def __init__(self, templates: tuple[tuple[str, str, str], ...] = TEMPLATES, headings: tuple[tuple[str, str, str], ...] = HEADINGS):
         plain = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.alone = ZstdCompressor(**plain)
         self.templates = [
-            (name, set(keys.split()), _WORDS.findall(text.lower()), ZstdCompressor(dict_data=ZstdCompressionDict(text.lower().encode(), dict_type=DICT_TYPE_RAWCONTENT), **plain))
-            for name, keys, text in templates
+            (name, set(keys.split()), _WORDS.findall(text.lower()), ZstdCompressor(dict_data=ZstdCompressionDict(text.lower().encode(), dict_type=DICT_TYPE_RAWCONTENT), **plain), k >= len(templates))
+            for k, (name, keys, text) in enumerate(templates + headings)
         ]
 
     def match(self, sentence: str) -> dict | None:
@@ -68,9 +106,9 @@ class NoticeFinder:
         saved = sorted(((1 - len(t[3].compress(block)) / size, -k) for k, t in enumerate(likely)), reverse=True)
         best = None
         for gain, k in saved:
-            name, keys, template, _ = likely[-k]
+            name, keys, template, _, alone = likely[-k]
             same = [m for m in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if m.size]
-            inside = words[same[0].b : same[-1].b + same[-1].size]
+            inside = words if alone else words[same[0].b : same[-1].b + same[-1].size]
             missing = [w for w in template if w not in inside]
             extra = [w for w in inside if w not in template]
             if not keys <= set(inside):
@@ -83,7 +121,7 @@ class NoticeFinder:
         lower = text.lower()
         if not any(sign in lower for sign in SIGNS):
             return []
-        sentences = [s.strip() for line in text.split("\n") for s in _SENTENCES.split(line)] + _SENTENCES.split(_WRAPPED.sub(" ", text)) * ("\n" in text)
+        sentences = [s.strip() for line in text.split("\n") for s in _SENTENCES.split(line)] + _SENTENCES.split(_WRAPPED.sub(" ", _COMMENT.sub("", text))) * ("\n" in text)
         candidates = dict.fromkeys(s for s in sentences if any(sign in s.lower() for sign in SIGNS))
         found: dict[tuple, dict] = {}
         for notice in filter(None, map(self.match, candidates)):
