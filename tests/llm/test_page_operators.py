@@ -60,3 +60,10 @@ def test_main_text(spark):
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id bigint, url string, html string")
     found = {r.page_id: r.text for r in html.extract_text(pages, html.fit(docs, pages=300)).collect()}
     assert found == {1: "A & B\nFirst text, more.\nSecond <one>.", 2: "", 3: ""}
+
+
+def test_a_head_may_lack_its_end_tag():
+    head = "<html><head><meta charset='utf-8'><title>T</title><style>p{}</style><script>var x='<p>no</p>';</script>"
+    for start in (head + "<body>", head, head + "</head><body>"):
+        page = html.Page(start + "<h1>Title</h1><p>First text.</p>")
+        assert [text for _, text in page.blocks] == ["Title", "First text."]

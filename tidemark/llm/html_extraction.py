@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|head|title|noscript|template|svg|select|textarea)\b.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<(script|style|title|noscript|template|svg|select|textarea)\b.*?(?:</\1\s*>|$)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""",
     re.S | re.I,
 )
