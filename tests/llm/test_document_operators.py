@@ -7,6 +7,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -87,6 +88,18 @@ def test_near_copies_match_all_pairs(docs, rows):
     assert {tuple(r) for r in near_dedup.find_near_copies(docs).collect()} == want
 
 
+def test_pairs_at_the_threshold_share_a_band():
+    """Short made-up texts and the same with one word more have bands in common."""
+    for percent, n_words in ((80, 8), (85, 10), (50, 5)):
+        width = near_dedup.band_width(percent)
+        for k in range(3000):
+            words = [f"w{k}x{i}" for i in range(n_words + 1)]
+            one, two = (near_dedup.shingle_set(" ".join(w).encode()) for w in (words[:-1], words))
+            assert 100 * len(np.intersect1d(one, two)) >= percent * len(two)
+            assert set(near_dedup.band_hashes(one, width)) & set(near_dedup.band_hashes(two, width)), (percent, k)
+    assert near_dedup.band_width(85) == 8
+
+
 def test_links_survive_hubs_and_blocks(spark, monkeypatch):
     """Copies linked only through the text they come from stay one group, also when the group is cut into blocks."""
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1500)

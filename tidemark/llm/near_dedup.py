@@ -5,8 +5,9 @@ whole sequence is one shingle), after lower-casing A-Z.  Two documents are
 linked when their sets overlap by at least ``percent`` of their union.
 
 Each permutation gives two signature values, the smallest and the largest
-hash, so 128 permutations fill 32 bands of 8 values.  Documents with equal sets
-are one class from the start.  Classes that share a band form a cluster, and
+hash.  The 256 values of 128 permutations are cut into bands, narrower and more
+of them for a lower ``percent``: 32 bands of 8 values for 85, 42 of 6 for 80.
+Documents with equal sets are one class from the start.  Classes that share a band form a cluster, and
 every link inside a cluster is confirmed on the sets themselves.  Clusters too
 large for one task are cut into blocks, and each pair of blocks is a task.
 
@@ -33,15 +34,30 @@ from tidemark.llm.text import rolling_hashes, utf8, word_hashes
 SHINGLE = 5
 PERCENT = 85
 PERMUTATIONS = 128
-BANDS = 32
+#: Share of the pairs at the threshold that may have no band in common.
+MISSED = 1 / 15_000
 #: Shingles of one block of a cluster; a task holds two blocks at most.
 BLOCK_SHINGLES = 1_500_000
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2**31, (PERMUTATIONS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _RANDOM.integers(0, 2**32, (PERMUTATIONS, 1), np.uint32)
-_BAND_FACTORS = _RANDOM.integers(0, 2**63, 2 * PERMUTATIONS // BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND_OFFSETS = _RANDOM.integers(0, 2**63, BANDS, np.uint64)
+_BAND_FACTORS = _RANDOM.integers(0, 2**63, 2 * PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_OFFSETS = _RANDOM.integers(0, 2**63, 2 * PERMUTATIONS, np.uint64)
+
+
+def band_width(percent: int) -> int:
+    """Signature values in a band: as many as ``MISSED`` allows for pairs that overlap by ``percent``.
+
+    Both values of a permutation agree when its smallest and its largest hash
+    are of shared shingles.  That is rarest in small sets, so all sizes up to 100
+    are tried.  Where no pair of values is sure enough, a band is a single value.
+    """
+    sizes = np.arange(2, 101)
+    shared = -(-percent * sizes // 100)
+    both = (shared * (shared - 1) / (sizes * (sizes - 1))).min()
+    fitting = [n for n in range(1, PERMUTATIONS + 1) if (1 - both**n) ** (PERMUTATIONS // n) <= MISSED]
+    return 2 * max(fitting) if fitting else 1
 
 
 def shingle_set(text: bytes, width: int = SHINGLE) -> np.ndarray:
@@ -50,31 +66,38 @@ def shingle_set(text: bytes, width: int = SHINGLE) -> np.ndarray:
     return np.unique(rolling_hashes(words, min(width, len(words)))) if len(words) else words
 
 
-def band_hashes(shingles: np.ndarray) -> np.ndarray:
-    """One hash per band of the min-max signature of a non-empty set."""
+def band_hashes(shingles: np.ndarray, width: int) -> np.ndarray:
+    """One hash per band of ``width`` values of the min-max signature of a non-empty set."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     low, high = np.full(PERMUTATIONS, 2**32 - 1, np.uint32), np.zeros(PERMUTATIONS, np.uint32)
     for start in range(0, len(values), 4096):
         permuted = _FACTORS * values[start : start + 4096] + _OFFSETS
         np.minimum(low, permuted.min(axis=1), out=low)
         np.maximum(high, permuted.max(axis=1), out=high)
-    signature = np.stack([low, high], axis=1).astype(np.uint64).reshape(BANDS, -1)
-    mixed = (signature * _BAND_FACTORS).sum(axis=1, dtype=np.uint64) + _BAND_OFFSETS
+    bands = 2 * PERMUTATIONS // width
+    signature = np.stack([low, high], axis=1).astype(np.uint64).ravel()[: bands * width].reshape(bands, width)
+    mixed = (signature * _BAND_FACTORS[:width]).sum(axis=1, dtype=np.uint64) + _BAND_OFFSETS[:bands]
     return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, keys, bands = [], [], []
-        for text in batch["text"]:
-            shingles = shingle_set(text.as_py())
-            sizes.append(len(shingles))
-            keys.append(xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-            bands.append(band_hashes(shingles) if len(shingles) else None)
-        yield pa.record_batch(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_key", "bands"],
-        )
+def _sketch(percent: int):
+    """Size, key and bands of each document's set."""
+    width = band_width(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys, bands = [], [], []
+            for text in batch["text"]:
+                shingles = shingle_set(text.as_py())
+                sizes.append(len(shingles))
+                keys.append(xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+                bands.append(band_hashes(shingles, width) if len(shingles) else None)
+            yield pa.record_batch(
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "bands"],
+            )
+
+    return run
 
 
 def linked_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -139,7 +162,7 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc
     ``component_id`` is the smallest id reachable over links; that document is kept.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), utf8(F.col(text_col)).alias("text"))
-    sketches = stored(texts.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"), "sketches")
+    sketches = stored(texts.mapInArrow(_sketch(percent), "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"), "sketches")
     classes = sketches.where("set_key is not null and doc_id is not null").groupBy("set_key")
     classes = stored(classes.agg(F.min("doc_id").alias("a"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "classes")
 
