@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, exact_dedup, html_extraction, license_scan, near_dedup, packing, substring_dedup, toxicity, url_reputation
+from tidemark.llm import (
+    byte_bpe,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    license_scan,
+    near_dedup,
+    packing,
+    source_audit,
+    substring_dedup,
+    toxicity,
+    url_reputation,
+)
 
 URL_RULES = (
     ("allow", "com", "/"),
@@ -104,3 +116,16 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices of every document, with the words in which they differ from the usual wording."""
     return license_scan.scan_licenses(read(spark, tables_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document by a model that never sees the held-out documents."""
+    docs = read(spark, tables_dir, "documents")
+    model = language_id.fit(docs.where(~held_out(F.col("doc_id"))))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def audit_source_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that set each apart."""
+    return source_audit.audit_sources(read(spark, tables_dir, "documents"))
