@@ -19,7 +19,7 @@ of their own.  Other columns are ignored, and an empty table gives no rows.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidemark.llm.storage import stored
-from tidemark.llm.text import slices
+from tidemark.llm.text import slices, utf8
 
 LEAST_DOCS = 30
 TOP_TERMS = 50
 #: Prefix lengths in bytes of the levels before whole terms.
-LEVELS = (4, 8)
+LEVELS = (6,)
 #: Bits of the bitmap that tells tasks which prefixes survive.
 BITS = 1 << 23
 #: Counts that a task holds before it hands them on.
@@ -45,8 +45,8 @@ _SEED = 42
 _TERM_BYTES = bytes(b | 32 if chr(b).isalpha() and b < 128 else b if b >= 128 else 32 for b in range(256))
 
 
-def terms(text: str) -> list[bytes]:
-    return text.encode().translate(_TERM_BYTES).split()
+def terms(text: bytes) -> list[bytes]:
+    return text.translate(_TERM_BYTES).split()
 
 
 class Survivors:
@@ -60,21 +60,22 @@ class Survivors:
         self.bits = b"".join(found.get(k + 1, bytes(size)) for k in range(BITS // (8 * size))) if found else bytes(BITS // 8)
         self.length = length
 
-    def of_language(self, lang: str) -> Callable[[bytes], bool]:
-        """A test for terms of one language that remembers its answers by prefix."""
-        seed, known = xxh64_intdigest(lang.encode(), _SEED), {}
+    def holds(self, lang: str, prefix: bytes) -> bool:
+        slot = _signed(xxh64_intdigest(prefix, xxh64_intdigest(lang.encode(), _SEED))) % BITS
+        return bool(self.bits[slot >> 3] >> (slot & 7) & 1)
 
-        def survives(term: bytes) -> bool:
-            prefix = term[: self.length]
-            answer = known.get(prefix)
-            if answer is None:
-                if len(known) > HELD:
-                    known.clear()
-                slot = _signed(xxh64_intdigest(prefix, seed)) % BITS
-                answer = known[prefix] = bool(self.bits[slot >> 3] >> (slot & 7) & 1)
-            return answer
 
-        return survives
+class Sieve(dict):
+    """Whether a prefix of one language survives, looked up once and then remembered for up to ``HELD`` prefixes."""
+
+    def __init__(self, survivors: Survivors, lang: str):
+        self.survivors, self.lang = survivors, lang
+
+    def __missing__(self, prefix: bytes) -> bool:
+        if len(self) >= HELD:
+            self.clear()
+        answer = self[prefix] = self.survivors.holds(self.lang, prefix)
+        return answer
 
 
 def _signed(value: int) -> int:
@@ -82,7 +83,7 @@ def _signed(value: int) -> int:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
-    return docs.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")))
+    return docs.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source")), utf8(F.col("text")).alias("text"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -95,13 +96,15 @@ def _prefix_counter(length: int | None, parents: Survivors | None):
     """Documents per language and prefix of ``length`` bytes, for terms whose shorter prefix survived."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, tests = defaultdict(Counter), {}
+        counts, sieves = defaultdict(Counter), {}
         for lang, text in _rows(batches):
             found = set(terms(text))
             if parents:
-                test = tests.get(lang) or tests.setdefault(lang, parents.of_language(lang))
-                found = filter(test, found)
-            counts[lang].update({term[:length] for term in found})
+                if lang not in sieves:
+                    sieves[lang] = Sieve(parents, lang)
+                alive, shorter = sieves[lang], parents.length
+                found = [term for term in found if alive[term[:shorter]]]
+            counts[lang].update({term[:length] for term in found} if length else found)
             if len(counts[lang]) > HELD:
                 yield _prefix_batch(lang, counts.pop(lang))
         yield from (_prefix_batch(lang, held) for lang, held in counts.items())
@@ -129,24 +132,23 @@ def _term_counter(kept: Survivors):
     """Occurrences per language, source and term, for terms that may be kept."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, tests, held = defaultdict(dict), {}, 0
+        counts, sieves, held = defaultdict(Counter), {}, 0
         for lang, source, text in _rows(batches):
-            test = tests.get(lang) or tests.setdefault(lang, kept.of_language(lang))
+            if lang not in sieves:
+                sieves[lang] = Sieve(kept, lang)
             group = counts[lang, source]
             held -= len(group)
-            for term, n in Counter(terms(text)).items():
-                if test(term):
-                    group[term] = group.get(term, 0) + n
+            group.update(filter(sieves[lang].__getitem__, terms(text)))
             held += len(group)
             if held > HELD:
                 yield from (_term_batch(*key, group) for key, group in counts.items())
-                counts, held = defaultdict(dict), 0
+                counts, held = defaultdict(Counter), 0
         yield from (_term_batch(*key, group) for key, group in counts.items())
 
     return run
 
 
-def _term_batch(lang: str, source: str, counts: dict[bytes, int]) -> pa.RecordBatch:
+def _term_batch(lang: str, source: str, counts: Counter) -> pa.RecordBatch:
     n = len(counts)
     columns = [pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string())]
     columns += [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
