@@ -62,6 +62,14 @@ def test_minmax_fits_on_training_rows(spark):
     assert [r.restored for r in back] == [2.0, 4.0, 5.0]
 
 
+def test_samples_are_scaled_to_five_ranges_of_labelled_training_rows(spark):
+    """Closes 1..97 in order: 90 labelled rows, 62 of them training rows, and each target runs ahead of the close."""
+    rows = training.scaled_sample_rows(_series(spark, 97)).orderBy("date").collect()
+    assert [r.split for r in rows] == ["train"] * 62 + ["validation"] * 13 + ["test"] * 15
+    for place in (0, 40, 61, 89):
+        assert list(rows[place])[3:] == [place / 61] * 5
+
+
 def test_windows_count(spark):
     rows = _series(spark, 32).selectExpr("*", "'train' AS split", "close AS t")
     assert datasets.sequence_windows(rows, ["close"], ["t"]).count() == 3

@@ -65,3 +65,24 @@ def test_a_malformed_entry_leaves_the_others(spark):
     df = spark.createDataFrame(rows, "payload_id long, symbol string, function string, fetched_at timestamp, body string")
     got = {r.date_text: (r.valid, r.close) for r in pl.parse_bars(df).collect()}
     assert got == {d: (True, 10.5) if v is good else (False, None) for d, v in series.items()}
+
+
+def test_only_strict_json_objects_are_accepted(spark):
+    """Bodies made up for the test, good ones first."""
+    good = ['{"data": []}', ' \n{"a": {"b": "c\\n\\u00e9 ]}"}}\t', "{}", '{"a": "x", "a": 1, "k": null}']
+    bad = [
+        '{"data": []} ] <html>cut',
+        "{'data': []}",
+        '{"data": "line\nbreak"}',
+        '{"data": []} {"data": []}',
+        '{"data": []}, "more": {}',
+        '{"data": []',
+        '[{"data": []}]',
+        "null",
+        "",
+        "<html></html>",
+        None,
+    ]
+    rows = spark.createDataFrame([(k, body) for k, body in enumerate([*good, *bad])], "id int, body string")
+    found = {r.id: r.ok for r in rows.select("id", pl.is_json_object(rows.body).alias("ok")).collect()}
+    assert found == {k: k < len(good) for k in range(len(good) + len(bad))}

@@ -42,9 +42,17 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def is_json_object(body: Column) -> Column:
-    """Whether ``body`` is one JSON object with nothing behind it (the parser alone ignores trailing text)."""
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    """Whether ``body`` is one strict JSON object with nothing before or behind it.
+
+    Spark's parsers stop at the object's end and ignore what follows.  So the
+    body must also end where it should as the value of a key in a larger
+    object, whose other key no body can name by chance.
+    """
+    strict = F.from_json(body, _FIELDS, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    other = F.concat(F.lit("k"), F.hex(F.xxhash64(body)))
+    around = F.concat(F.lit('{"body":'), body, F.lit(',"'), other, F.lit('":0}'))
+    alone = F.json_object_keys(around) == F.array(F.lit("body"), other)
+    return strict.isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def triage_status(body: Column) -> Column:
