@@ -67,3 +67,9 @@ def test_a_head_may_lack_its_end_tag():
     for start in (head + "<body>", head, head + "</head><body>"):
         page = html.Page(start + "<h1>Title</h1><p>First text.</p>")
         assert [text for _, text in page.blocks] == ["Title", "First text."]
+
+
+def test_form_controls_are_no_text():
+    html_text = "<article><p>First.<button class='x'>Share <b>this</b></button></p><button>Like</button><p>Second.</p><button>Open<p>Third.</p></article>"
+    assert [text for _, text in html.Page(html_text).blocks][:2] == ["First.", "Second."]
+    assert "Third." in html.Page(html_text).blocks[-1][1]

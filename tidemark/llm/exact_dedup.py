@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import numbered, stored
 from tidemark.llm.text import ascii_lower
 
 SLOTS = 4
@@ -183,7 +183,11 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger id repeats; columns are unchanged."""
-    dropped = find_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped, F.col(id_col).cast("bigint") == F.col("__dropped"), "left_anti")
+def drop_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """One row of each group of equal texts; columns are unchanged.
+
+    Rows are told apart by their own number, so null and repeated ids neither save a copy nor cost another text.
+    """
+    rows = numbered(docs, "__row")
+    dropped = find_copies(rows, "__row", text_col).where(~F.col("kept")).select(F.col("doc_id").alias("__dropped"))
+    return rows.join(dropped, F.col("__row") == F.col("__dropped"), "left_anti").drop("__row")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|title|noscript|template|svg|select|textarea)\b.*?(?:</\1\s*>|$)"
+    r"|<button\b(?:(?!<button\b).)*?</button\s*>"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""",
     re.S | re.I,
 )

@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 
 from tidemark.functions.joins import broadcast_if_small
 from tidemark.llm.components import connected_components
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import numbered, stored
 from tidemark.llm.text import rolling_hashes, utf8, word_hashes
 
 SHINGLE = 5
@@ -191,7 +191,11 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc
     return linked.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near copies; columns are unchanged."""
-    dropped = find_near_copies(docs, percent, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped, F.col(id_col).cast("bigint") == F.col("__dropped"), "left_anti")
+def drop_near_copies(docs: DataFrame, percent: int = PERCENT, text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near copies; columns are unchanged.
+
+    Rows are told apart by their own number, so different texts that share an id stay apart.
+    """
+    rows = numbered(docs, "__row")
+    dropped = find_near_copies(rows, percent, "__row", text_col).where(~F.col("kept")).select(F.col("doc_id").alias("__dropped"))
+    return rows.join(dropped, F.col("__row") == F.col("__dropped"), "left_anti").drop("__row")

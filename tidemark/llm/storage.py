@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.session import run_folder
 
@@ -12,3 +13,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """A stored copy of ``df`` with a number in ``column`` that no other row has.
+
+    Rows can then be told apart, and dropped, whatever their ids are.  The copy keeps the numbers the same for every use.
+    """
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), "numbered")

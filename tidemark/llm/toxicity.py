@@ -51,6 +51,10 @@ class ToxicityModel:
     def _matters(self, word: str) -> bool:
         return word in self.weights or (len(word) > BEGINNING and word[:BEGINNING] + "*" in self.weights)
 
+    def score(self, found: list[tuple[int, int, float]]) -> float:
+        """Probability that a document with these sentences is toxic."""
+        return float(-np.expm1(-self.leak - sum(term for _, _, term in found)))
+
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
         """Start, end and term of every sentence that has a known feature."""
         lower = text.lower()
@@ -68,7 +72,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
     """Whole texts of at most ``max_docs`` labelled documents: text, toxic."""
     known = labels.where("toxic is not null").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("labelled"), "labelled").limit(max_docs))
-    return docs.join(chosen, F.col("doc_id") == F.col("labelled")).select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
+    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled")).select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +146,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, i
             scores, offending = [], []
             for text in batch["text"].to_pylist():
                 found = model.sentences(text)
-                scores.append(-np.expm1(-model.leak - sum(term for _, _, term in found)))
+                scores.append(model.score(found))
                 marked = [(start, end, -np.expm1(-term)) for start, end, term in found]
                 offending.append([{"start": a, "end": b, "score": p} for a, b, p in marked if p >= threshold])
             spans = pa.array(offending, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))
@@ -150,3 +154,14 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, i
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     return texts.mapInArrow(run, "doc_id bigint, score double, sentences array<struct<start:int,end:int,score:double>>")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score stays below ``threshold``, each judged by its own text; columns are unchanged."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch[text_col].to_pylist()
+            yield batch.filter(pa.array([model.score(model.sentences(text or "")) < threshold for text in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
