@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before it kept, and every stage
 but the last returns the same columns.  ``run`` writes each stage as Parquet in
 the shared folder and goes on from the files, so a lost executor costs one
-stage at most.
+stage at most.  Decisions belong to rows, not ids: rows with null or repeated
+ids are judged by their own texts.  Empty tables pass through.
 """
 
 from __future__ import annotations
@@ -18,9 +19,7 @@ from tidemark.llm.storage import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity, learned from the labels of this corpus, stays below the threshold."""
-    model = toxicity.fit(docs, read(spark, sf_dir, "labels"))
-    rejected = toxicity.score(docs, model).where(F.col("score") >= toxicity.THRESHOLD).select(F.col("doc_id").alias("rejected"))
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected"), "left_anti")
+    return toxicity.drop_toxic(docs, toxicity.fit(docs, read(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
