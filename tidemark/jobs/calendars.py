@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.holidays import is_trading_day
 from tidemark.jobs.series import bars_of
 from tidemark.operators import calendars
-from tidemark.sources.bars import with_bars
+from tidemark.session import run_folder
+from tidemark.sources.bars import current_bars, with_bars
+from tidemark.sources.holidays import danish_holidays, holiday_table
+from tidemark.sources.sinks import overwrite_table
 from tidemark.sources.tables import read_table
 
 
@@ -105,3 +108,48 @@ LEFT JOIN ranked k ON k.symbol = l.symbol AND k.n = ns.n AND k.weekday_rank = ns
   FROM lasts l CROSS JOIN ns JOIN cal c ON c.date > l.last_date AND c.date <= l.last_date + 40
 )""",
 )
+
+
+def audit_trading_days(spark: SparkSession, tables_dir: str, holidays: str | None = None) -> DataFrame:
+    """Check every symbol's bars against an exchange's holidays.
+
+    ``holidays`` is the path of a Parquet table with a ``date`` column.  Without it, the Danish table for the years of the
+    bars is written and used.
+    """
+    bars = current_bars(read_table(spark, tables_dir, "bar_fetches"), keep_null_close=True)
+    if holidays is None:
+        first, last = read_table(spark, tables_dir, "bar_fetches").agg(F.year(F.min("date")), F.year(F.max("date"))).first()
+        days = danish_holidays(first, last) if first else []
+        table = overwrite_table(holiday_table(spark, days), f"{run_folder(spark, 'audit_trading_days')}/holidays")
+    else:
+        table = spark.read.parquet(holidays)
+    return calendars.audit_trading_days(bars, table)
+
+
+AUDIT_TRADING_DAYS_SQL = with_bars(
+    """SELECT symbol, date, problem FROM (
+  SELECT span.symbol, span.date, CASE
+    WHEN NOT closed AND c.symbol IS NULL THEN 'missing'
+    WHEN NOT closed AND c.close IS NULL THEN 'no_close'
+    WHEN closed AND c.symbol IS NOT NULL THEN 'closed_day' END AS problem
+  FROM (
+    SELECT symbol, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM current_bars GROUP BY symbol) AS span
+  JOIN days ON days.date = span.date
+  LEFT JOIN current_bars AS c ON c.symbol = span.symbol AND c.date = span.date)
+WHERE problem IS NOT NULL""",
+    """easter AS (
+  SELECT y, make_date(y, (n // 31)::INT, (n % 31 + 1)::INT) AS sunday FROM (
+    SELECT y, h + l - 7 * ((a + 11 * h + 22 * l) // 451) + 114 AS n FROM (
+      SELECT *, (32 + 2 * (b % 4) + 2 * (c // 4) - h - c % 4) % 7 AS l FROM (
+        SELECT *, (19 * a + b - b // 4 - (b - (b + 8) // 25 + 1) // 3 + 15) % 30 AS h FROM (
+          SELECT y, y % 19 AS a, y // 100 AS b, y % 100 AS c FROM generate_series(1990, 2040) AS g(y)))))
+)""",
+    """days AS (
+  SELECT d::DATE AS date, isodow(d) > 5
+    OR strftime(d, '%m-%d') IN ('01-01', '06-05', '12-24', '12-25', '12-26', '12-31')
+    OR date_diff('day', sunday, d::DATE) IN (-3, -2, 1, 39, 50)
+    OR (date_diff('day', sunday, d::DATE) = 40 AND y >= 2009)
+    OR (date_diff('day', sunday, d::DATE) = 26 AND y <= 2023) AS closed
+  FROM generate_series(TIMESTAMP '1990-01-01', TIMESTAMP '2040-12-31', INTERVAL 1 DAY) AS g(d) JOIN easter ON y = year(d)
+)""",
+)

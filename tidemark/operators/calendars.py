@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.holidays import is_trading_day, nth_open_day_after
+from tidemark.functions.holidays import is_trading_day, is_weekday, nth_open_day_after
+from tidemark.functions.joins import broadcast_if_small
+from tidemark.functions.windows import by_symbol
 
 HORIZONS = (1, 3, 7)
 
@@ -48,3 +50,24 @@ def add_trading_days(
         nth_open_day_after(d, n, holidays=False).alias("weekday_date"),
         F.date_add(d, n).alias("calendar_date"),
     )
+
+
+def audit_trading_days(bars: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Days on which a symbol's bars disagree with an exchange's calendar: ``symbol, date, problem``.
+
+    ``holidays`` (date) names the exchange's closed days besides weekends.
+    ``missing`` is an open day without a bar between the symbol's first and
+    last, ``no_close`` a bar on an open day without a close, ``closed_day`` a bar
+    on a closed day.  Gaps are listed from each bar to the next one, so no
+    calendar is built per symbol.
+    """
+    bars = bars.select("symbol", "date", "close", F.lead("date").over(by_symbol()).alias("following"))
+    gap = F.when(F.date_diff("following", "date") > 1, F.sequence(F.date_add("date", 1), F.date_sub("following", 1)))
+    own = F.struct("date", F.when(F.col("close").isNull(), "no_close").otherwise("bar").alias("state"))
+    between = F.transform(F.coalesce(gap, F.array().cast("array<date>")), lambda day: F.struct(day.alias("date"), F.lit("missing").alias("state")))
+    days = bars.select("symbol", F.explode(F.concat(F.array(own), between)).alias("day")).select("symbol", "day.*")
+    # One row per holiday: bounded by the calendar, and checked before broadcasting.
+    closed = broadcast_if_small(holidays.select("date").distinct().withColumn("holiday", F.lit(True)))
+    is_open = is_weekday(F.col("date")) & F.col("holiday").isNull()
+    problem = F.when(is_open & (F.col("state") != "bar"), F.col("state")).when(~is_open & (F.col("state") != "missing"), "closed_day")
+    return days.join(closed, "date", "left").select("symbol", "date", problem.alias("problem")).where("problem is not null")
