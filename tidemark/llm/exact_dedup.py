@@ -183,11 +183,12 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def drop_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of equal texts; columns are unchanged.
 
-    Rows are told apart by their own number, so null and repeated ids neither save a copy nor cost another text.
+    The row with the largest id stays.  If ids are null or repeated, rows are told apart by a number instead, so such ids
+    neither save a copy nor cost another text.
     """
-    rows = numbered(docs, "__row")
+    rows = numbered(docs, id_col, "__row")
     dropped = find_copies(rows, "__row", text_col).where(~F.col("kept")).select(F.col("doc_id").alias("__dropped"))
     return rows.join(dropped, F.col("__row") == F.col("__dropped"), "left_anti").drop("__row")

@@ -191,11 +191,12 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc
     return linked.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame, percent: int = PERCENT, text_col: str = "text") -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near copies; columns are unchanged.
 
-    Rows are told apart by their own number, so different texts that share an id stay apart.
+    The row with the smallest id stays.  If ids are null or repeated, rows are told apart by a number instead, so different
+    texts that share an id stay apart.
     """
-    rows = numbered(docs, "__row")
+    rows = numbered(docs, id_col, "__row")
     dropped = find_near_copies(rows, percent, "__row", text_col).where(~F.col("kept")).select(F.col("doc_id").alias("__dropped"))
     return rows.join(dropped, F.col("__row") == F.col("__dropped"), "left_anti").drop("__row")

@@ -15,9 +15,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, column: str) -> DataFrame:
-    """A stored copy of ``df`` with a number in ``column`` that no other row has.
+def numbered(df: DataFrame, id_col: str, column: str) -> DataFrame:
+    """``df`` with a number in ``column`` that no other row has: the id, if all rows have one of their own.
 
-    Rows can then be told apart, and dropped, whatever their ids are.  The copy keeps the numbers the same for every use.
+    Otherwise it is a stored copy with numbers of its own, which stay the same for every use.  Rows can so be told apart,
+    and dropped, whatever their ids are.
     """
+    ids = df.select(F.col(id_col).cast("bigint").alias("id")).groupBy("id").count()
+    repeated = ids.where("count > 1 or id is null")
+    if repeated.isEmpty():
+        return df.withColumn(column, F.col(id_col).cast("bigint"))
     return stored(df.withColumn(column, F.monotonically_increasing_id()), "numbered")

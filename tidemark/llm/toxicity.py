@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.text import slices
+
 MAX_DOCS = 16_000
 FEATURES = 4_096
 #: Toxic documents that a word must occur in to become a feature.
@@ -161,7 +163,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch[text_col].to_pylist()
-            yield batch.filter(pa.array([model.score(model.sentences(text or "")) < threshold for text in texts], pa.bool_()))
+            for part in slices(batch, text_col):
+                texts = part[text_col].to_pylist()
+                yield part.filter(pa.array([model.score(model.sentences(text or "")) < threshold for text in texts], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
