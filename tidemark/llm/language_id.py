@@ -7,7 +7,7 @@ The choice that wins most of its duels is taken, then the one with the larger
 margins.
 
 The machines are fitted on at most ``per_language`` documents of each language,
-chosen by a hash of the id.  Whole texts are read in fitting and predicting.
+chosen by a hash of the id, which take 16 KB each on the driver.  Whole texts are read in fitting and predicting.
 Null texts and texts without a letter get ``und`` and score 0, as do all texts
 if no language could be learned.  Rows without a language teach nothing, one of the
 rows with the same id is learned from, all are predicted, and other columns are
@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.joins import broadcast_if_small
 from tidemark.llm.text import slices
 
-PER_LANGUAGE = 500
+PER_LANGUAGE = 250
 UNKNOWN = "und"
 #: Language codes by family; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -140,7 +141,7 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
             for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist(), strict=True):
                 if has_letter(text):
-                    yield pa.record_batch([pa.array([lang]), pa.array([features(text).tobytes()])], ["lang", "features"])
+                    yield pa.record_batch([pa.array([lang]), pa.array([features(text).astype(np.float16).tobytes()])], ["lang", "features"])
 
 
 def fit(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
@@ -148,10 +149,11 @@ def fit(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     docs = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = docs.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    sample = docs.join(chosen.select(F.col("doc_id").alias("chosen")).distinct(), F.col("doc_id") == F.col("chosen")).dropDuplicates(["doc_id"])
+    chosen = broadcast_if_small(chosen.select(F.col("doc_id").alias("chosen")).distinct())
+    sample = docs.join(chosen, F.col("doc_id") == F.col("chosen")).dropDuplicates(["doc_id"])
     table = sample.select("lang", "text").mapInArrow(_vectors, "lang string, features binary").toArrow()
     langs = np.array(table["lang"].to_pylist(), object)
-    rows = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(len(langs), _BUCKETS)
+    rows = np.frombuffer(b"".join(table["features"].to_pylist()), np.float16).astype(np.float32).reshape(len(langs), _BUCKETS)
     of_family = np.array([family(lang) for lang in langs], object)
     languages = {name: Choice.learn(rows[of_family == name], langs[of_family == name]) for name in sorted(set(of_family.tolist()))}
     return LanguageModel(Choice.learn(rows, of_family), languages)
