@@ -24,8 +24,11 @@ def normalized_symbol(c: Column) -> Column:
     return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def nearest_horizon(requests: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Snap ``days_ahead`` to the nearest served horizon (the smaller on ties); null means all."""
+def nearest_horizon(requests: DataFrame, horizons: Sequence[int] = HORIZONS, keep: Sequence[str] = ()) -> DataFrame:
+    """Snap ``days_ahead`` to the nearest served horizon (the smaller on ties); null means all.
+
+    ``keep`` names further request columns to carry along.
+    """
     d = F.col("days_ahead")
     candidates = F.array(*[F.struct(F.abs(d - F.lit(h)).alias("dist"), F.lit(h).alias("h")) for h in horizons])
     nearest = F.array_min(candidates)["h"]
@@ -35,6 +38,7 @@ def nearest_horizon(requests: DataFrame, horizons: Sequence[int] = HORIZONS) ->
         normalized_symbol(F.col("symbol")).alias("symbol"),
         "days_ahead",
         F.explode(chosen).alias("horizon_days"),
+        *keep,
     )
 
 
