@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import duckdb_result
 from tidemark.jobs import models as jobs
 from tidemark.jobs.series import bars_of
 from tidemark.operators import window_regression as wr
@@ -102,3 +103,25 @@ def test_short_series_have_no_forecast(spark):
     bars = _bars(spark, symbols=1, n=20)
     assert wr.sum_products(wr.sorted_by_symbol(bars), wr.label_splits) == {}
     assert wr.backtest(bars).count() == 0
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_a_reloaded_bundle_reproduces_its_recorded_errors(spark, request, which):
+    tables = request.getfixturevalue(which)
+    found = jobs.verify_model_bundle(spark, tables).toPandas().set_index("horizon_days").sort_index()
+    expected = duckdb_result(jobs.BUNDLE_BASELINE_SQL, tables).set_index("horizon_days").sort_index()
+    assert found["n"].tolist() == expected["n"].tolist()
+    assert np.allclose(found["baseline_rmse"], expected["baseline_rmse"], rtol=1e-9)
+    assert np.allclose(found[["rmse", "mae"]], found[["recorded_rmse", "recorded_mae"]], rtol=1e-9)
+    assert (found["rmse"] <= 1.05 * found["baseline_rmse"]).all()
+
+
+def test_no_test_sample_and_no_later_label_is_used_in_fitting():
+    """100 bars: 93 have all labels, of which 65 are training, 13 validation and 15 test rows."""
+    dates = np.arange(100).astype("datetime64[D]")
+    for k in wr.HORIZONS:
+        splits = wr.sample_splits(wr.Series("A", dates, np.ones(100), np.ones((71, 1))), k)
+        rows = {split: set(np.flatnonzero(splits == split) + 29) for split in range(4)}
+        assert rows[wr.TRAIN] == set(range(29, 65 - k))
+        assert rows[wr.VALIDATION] == set(range(65, 78 - k))
+        assert min(rows[wr.TEST]) == 78

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.alignment import PANEL_INDICATORS
 
 HORIZONS = (1, 3, 7)
-TRAIN, VALIDATION, TEST = range(3)
+TRAIN, VALIDATION, TEST, UNUSED = range(4)
 LENGTH = 30
 #: Ridge strengths per window, relative to inputs of mean square 1, from strong to weak.
 STRENGTHS = tuple(10.0 ** (half / 2) for half in range(4, -10, -1))
@@ -121,6 +121,19 @@ def label_splits(series: Series, horizon: int) -> np.ndarray:
     return (places >= train).astype(int) + (places >= train + int(n * 0.15))
 
 
+def sample_splits(series: Series, horizon: int) -> np.ndarray:
+    """The split of each window's last row among the rows that have all labels; ``UNUSED`` if its label lies in a later one."""
+    last = np.arange(LENGTH - 1, len(series.dates) - horizon)
+    own, of_label = (_split_of(places, len(series.dates)) for places in (last, last + horizon))
+    return np.where(own == of_label, own, UNUSED)
+
+
+def _split_of(places: np.ndarray, bars: int) -> np.ndarray:
+    labelled = max(bars - max(HORIZONS), 0)
+    train = int(labelled * 0.7)
+    return (places >= train).astype(int) + (places >= train + int(labelled * 0.15))
+
+
 def sum_products(
     sorted_bars: DataFrame, period: Callable[[Series, int], np.ndarray], horizons: Sequence[int] = HORIZONS
 ) -> dict[tuple[int, int], np.ndarray]:
@@ -275,5 +288,40 @@ def backtest(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     return rows.mapInArrow(measure, BACKTEST)
 
 
+def holdout_errors(bars: DataFrame, weights: dict[int, np.ndarray]) -> DataFrame:
+    """Errors over the test samples of all symbols: one row per horizon with ``n, rmse, mae, baseline_rmse``.
+
+    A sample is a window inside the test split.  Errors are shares of the range that the label has over the symbol's
+    training rows (a range of 0 counts as 1), so symbols of any price weigh the same; the baseline is the last close.
+    """
+    schema = "horizon_days int, n bigint, squares double, sizes double, still double"
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {horizon: np.zeros(4) for horizon in weights}
+        for series in _series(batches):
+            labelled = len(series.dates) - max(HORIZONS)
+            splits = _split_of(np.arange(max(labelled, 0)), len(series.dates))
+            train, first = int((splits == TRAIN).sum()), int((splits != TEST).sum()) + LENGTH - 1
+            if not train or first >= labelled:
+                continue
+            last = np.arange(first, labelled)
+            for horizon, own in weights.items():
+                labels = series.close[horizon : train + horizon]
+                span = np.ptp(labels) or 1.0
+                actual = series.close[last + horizon]
+                wrong = (predict(series, horizon, own, last - LENGTH + 1) - actual) / span
+                still = (series.close[last] - actual) / span
+                sums[horizon] += len(last), wrong @ wrong, np.abs(wrong).sum(), still @ still
+        columns = [*zip(*[(horizon, int(found[0]), *found[1:]) for horizon, found in sums.items() if found[0]], strict=True)] or [()] * 5
+        types = (pa.int32(), pa.int64(), *[pa.float64()] * 3)
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [part.split()[0] for part in schema.split(", ")])
+
+    total = sorted_by_symbol(bars).mapInArrow(measure, schema).groupBy("horizon_days").agg(*[F.sum(c).alias(c) for c in ("n", "squares", "sizes", "still")])
+    return total.select(
+        "horizon_days", "n", F.sqrt(F.col("squares") / F.col("n")).alias("rmse"), (F.col("sizes") / F.col("n")).alias("mae"),
+        F.sqrt(F.col("still") / F.col("n")).alias("baseline_rmse"),
+    )
+
+
 def _rmse(errors: np.ndarray) -> float:
     return float(np.sqrt(np.mean(errors**2)))
