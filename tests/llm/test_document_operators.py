@@ -239,6 +239,18 @@ GNU_HEADER = """    {0} is free software: you can redistribute it and/or modify
     ("CC-BY-4.0", "This work is released under CC BY 4.0."),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("Proprietary", "Copyright 2020 Nobody. All rights\nreserved."),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons\nAttribution-ShareAlike 3.0 Unported License."),
+    ("CC-BY-NC-2.0", "Licensed under CC BY-NC 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("ISC", "ISC License\n\nCopyright (c) 2020 Nobody"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt)"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("EPL-2.0", "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("GFDL-1.3", "Permission is granted to copy, distribute and/or modify this document\nunder the terms of the GNU Free Documentation License, Version 1.3\nor any later version published by the Free Software Foundation."),
+    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0"),
+    ("Zlib", "SPDX-License-Identifier: Zlib"),
 ])
 def test_standard_headers_and_headings(license, text):
     finder = license_scan.NoticeFinder()
@@ -250,10 +262,16 @@ def test_standard_headers_and_headings(license, text):
 
 def test_mentions_of_a_license_are_no_notices():
     finder = license_scan.NoticeFinder()
-    for text in ("He studied at MIT and has a driving license.", "Many people find the MIT License easy to read.", "The GNU General Public License has 3 known versions and many readers."):
+    for text in ("He studied at MIT and has a driving license.", "Many people find the MIT License easy to read.", "The GNU General Public License has 3 known versions and many readers.",
+                 "This project is not released under the MIT License.", "It is no longer licensed under CC BY 4.0."):
         assert finder.find(text) == []
 
 
+def test_identifier_lines_name_every_licence():
+    found = license_scan.NoticeFinder().find("/* SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause */\nint x;")
+    assert [n["license"] for n in found] == ["MIT", "Apache-2.0", "BSD"]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     tokenizers = os.environ["TOKENIZER_DIR"]

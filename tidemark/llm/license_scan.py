@@ -1,10 +1,12 @@
 """License notices in documents, found by how well a known notice helps to compress them.
 
-Sentences with a word typical of notices are candidates.  Each is compared word
-by word with every template whose distinguishing words (names and version
-numbers) it has.  A notice counts when few other words differ, a heading only
-when it stands alone; the differing words are returned.  Of equally close templates, the one that saves most as a
-raw zstandard dictionary for the sentence wins.  Null texts have no notices.
+Sentences with a word typical of notices are candidates.  Each is compressed with
+every template whose distinguishing words (names and version numbers) it has, as a
+raw zstandard dictionary.  The template that saves most, and whose wording the
+sentence keeps but for few words, names the licence; the differing words are returned.
+A heading counts only when it stands alone, and no notice counts that is denied
+("not released under ..").  Lines with an SPDX identifier name their licences
+themselves.  Null texts have no notices.
 """
 
 from __future__ import annotations
@@ -28,15 +30,18 @@ GNU = (
     ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
     ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
 )
-#: Licence, and the short and the long name of its Creative Commons terms.
+#: Creative Commons terms: the short and the long name.
 COMMONS = (
-    ("CC-BY-4.0", "BY", "Attribution"),
-    ("CC-BY-SA-4.0", "BY-SA", "Attribution-ShareAlike"),
-    ("CC-BY-NC-4.0", "BY-NC", "Attribution-NonCommercial"),
-    ("CC-BY-ND-4.0", "BY-ND", "Attribution-NoDerivatives"),
-    ("CC-BY-NC-SA-4.0", "BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    ("CC-BY-NC-ND-4.0", "BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
+#: Versions of these terms, and what their full names say of the country.
+COMMONS_VERSIONS = (("4.0", " International"), ("3.0", " Unported"), ("2.5", " Generic"), ("2.0", " Generic"))
+_COMMONS = tuple((f"CC-{short}-{version}", short, terms, version, scope) for version, scope in COMMONS_VERSIONS for short, terms in COMMONS)
 _FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
 #: Licence, the words that tell it from others, and a usual notice.
 TEMPLATES = (
@@ -50,10 +55,17 @@ TEMPLATES = (
     ("BSD", "bsd", "Released under the BSD License."),
     ("BSD", "bsd-style", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("MPL-2.0", "mozilla 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    *((name, f"{short} 4.0".lower(), f"Licensed under CC {short} 4.0.") for name, short, _ in COMMONS),
-    *((name, f"commons {terms} 4.0".lower(), f"This work is licensed under a Creative Commons {terms} 4.0 International License.") for name, _, terms in COMMONS),
+    *((name, f"{short} {version}".lower(), f"Licensed under CC {short} {version}.") for name, short, _, version, _ in _COMMONS),
+    *((name, f"commons {terms} {version}".lower(), f"This work is licensed under a Creative Commons {terms} {version}{scope} License.") for name, _, terms, version, scope in _COMMONS),
     ("CC0-1.0", "cc0", "Released into the public domain under CC0 1.0."),
     ("CC0-1.0", "waived copyright neighboring", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("ISC", "isc", "Released under the ISC License."),
+    ("ISC", "modify distribute fee", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "unencumbered domain", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "unlicense", "Released under the Unlicense."),
+    ("BSL-1.0", "boost 1.0", "Distributed under the Boost Software License, Version 1.0."),
+    *((f"EPL-{version}", f"eclipse {version}", f"This program and the accompanying materials are made available under the terms of the Eclipse Public License {v}{version}") for version in ("1.0", "2.0") for v in ("v", "v. ", "")),
+    *((f"GFDL-{version}", f"gnu documentation {version}", f"Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version {version}") for version in ("1.1", "1.2", "1.3")),
     ("Proprietary", "rights reserved", "All rights reserved."),
 )
 #: The same for headings, which count only where they stand alone.
@@ -69,13 +81,25 @@ HEADINGS = (
     ("BSD", "bsd 3-clause", "BSD 3-Clause License"),
     ("BSD", "bsd 2-clause", "BSD 2-Clause License"),
     ("MPL-2.0", "mozilla 2.0", "Mozilla Public License Version 2.0"),
-    *((name, f"{terms} 4.0".lower(), f"{terms} 4.0 International") for name, _, terms in COMMONS),
-    *((name, f"commons {terms} 4.0".lower(), f"Creative Commons {terms} 4.0 International Public License") for name, _, terms in COMMONS),
+    *((name, f"{terms} {version}".lower(), f"{terms} {version}{scope}") for name, _, terms, version, scope in _COMMONS),
+    *((name, f"commons {terms} {version}".lower(), f"Creative Commons {terms} {version}{scope} Public License") for name, _, terms, version, scope in _COMMONS),
     ("CC0-1.0", "cc0 universal", "CC0 1.0 Universal"),
+    ("ISC", "isc license", "ISC License"),
+    ("Unlicense", "unlicense", "The Unlicense"),
+    ("BSL-1.0", "boost 1.0", "Boost Software License - Version 1.0"),
+    ("BSL-1.0", "boost 1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    *((f"EPL-{version}", f"eclipse v{version}", f"Eclipse Public License - v{version}") for version in ("1.0", "2.0")),
+    *((f"EPL-{version}", f"eclipse {version}", f"Eclipse Public License - v {version}") for version in ("1.0", "2.0")),
+    *((f"GFDL-{version}", f"gnu documentation {version}", f"GNU Free Documentation License Version {version}") for version in ("1.1", "1.2", "1.3")),
 )
 #: Lower-case words of which every template has at least one; single words, as a line may end between two.
 SIGNS = ("licens", "licence", "permission", "redistribution", "reserved", "domain", "cc", "commons", "attribution", "waived")
 MOST_DIFFERENT = 0.34
+#: Words that, in a notice or shortly before it, say that the licence does not apply.
+NEGATIONS = {"not", "never", "no", "isn", "aren", "wasn"}
+#: A machine-readable line: licence names, joined by AND, OR and WITH.
+_IDENTIFIER = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)")
+_NAMES = re.compile(r"[A-Za-z0-9][\w.+-]*")
 _SENTENCES = re.compile(r"""(?<=[.!?:])\s+(?=[A-Z"(©])|\n\s*\n""")
 _WRAPPED = re.compile(r"(?<![.!?:\n])\n(?!\s*\n)")
 #: What begins the lines of a comment in source code.
@@ -88,6 +112,7 @@ class NoticeFinder:
     def __init__(self, templates: tuple[tuple[str, str, str], ...] = TEMPLATES, headings: tuple[tuple[str, str, str], ...] = HEADINGS):
         plain = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.alone = ZstdCompressor(**plain)
+        self.identifier = ZstdCompressor(dict_data=ZstdCompressionDict(b"spdx-license-identifier: ", dict_type=DICT_TYPE_RAWCONTENT), **plain)
         self.templates = [
             (name, set(keys.split()), _WORDS.findall(text.lower()), ZstdCompressor(dict_data=ZstdCompressionDict(text.lower().encode(), dict_type=DICT_TYPE_RAWCONTENT), **plain), k >= len(templates))
             for k, (name, keys, text) in enumerate(templates + headings)
@@ -104,18 +129,29 @@ class NoticeFinder:
         block = lower.encode()
         size = len(self.alone.compress(block))
         saved = sorted(((1 - len(t[3].compress(block)) / size, -k) for k, t in enumerate(likely)), reverse=True)
-        best = None
         for gain, k in saved:
             name, keys, template, _, alone = likely[-k]
             same = [m for m in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if m.size]
-            inside = words if alone else words[same[0].b : same[-1].b + same[-1].size]
+            start, end = (0, len(words)) if alone else (same[0].b, same[-1].b + same[-1].size)
+            inside = words[start:end]
             missing = [w for w in template if w not in inside]
             extra = [w for w in inside if w not in template]
-            if not keys <= set(inside):
-                continue
-            if len(missing) + len(extra) <= MOST_DIFFERENT * len(template) and (best is None or len(missing) + len(extra) < len(best["missing"]) + len(best["extra"])):
-                best = {"license": name, "sentence": sentence, "saved": gain, "missing": missing, "extra": extra}
-        return best
+            denied = NEGATIONS & {*extra, *words[max(start - 3, 0) : start]}
+            if keys <= set(inside) and not denied and len(missing) + len(extra) <= MOST_DIFFERENT * len(template):
+                return {"license": name, "sentence": sentence, "saved": gain, "missing": missing, "extra": extra}
+        return None
+
+    def identifiers(self, text: str) -> list[dict]:
+        """The licences that machine-readable lines name, whether or not there is a template for them."""
+        found = []
+        for line in _IDENTIFIER.finditer(text):
+            block = line[0].lower().encode()
+            saved = 1 - len(self.identifier.compress(block)) / len(self.alone.compress(block))
+            for name in _NAMES.findall(re.sub(r"\bWITH\s+\S+", "", line[1])):
+                if name not in ("AND", "OR"):
+                    name = "BSD" if name.startswith("BSD-") else re.sub(r"(?:-only|-or-later|\+)$", "", name)
+                    found.append({"license": name, "sentence": line[0].strip(), "saved": saved, "missing": [], "extra": []})
+        return found
 
     def find(self, text: str) -> list[dict]:
         lower = text.lower()
@@ -124,7 +160,7 @@ class NoticeFinder:
         sentences = [s.strip() for line in text.split("\n") for s in _SENTENCES.split(line)] + _SENTENCES.split(_WRAPPED.sub(" ", _COMMENT.sub("", text))) * ("\n" in text)
         candidates = dict.fromkeys(s for s in sentences if any(sign in s.lower() for sign in SIGNS))
         found: dict[tuple, dict] = {}
-        for notice in filter(None, map(self.match, candidates)):
+        for notice in [*self.identifiers(text), *filter(None, map(self.match, candidates))]:
             found.setdefault((notice["license"], *notice["missing"], *notice["extra"]), notice)
         return list(found.values())
 
