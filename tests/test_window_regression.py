@@ -99,6 +99,17 @@ def test_forecaster_is_no_worse_than_the_last_close(spark, small_dir):
     assert jobs.tune_forecaster(spark, small_dir).where(F.col("chosen")).count() == 3
 
 
+@pytest.mark.parametrize("job", [jobs.forecast_backtest])
+def test_passes_over_the_bars_store_and_shuffle_no_panel(spark, tiny_dir, monkeypatch, job):
+    passes, sort = [], wr.sorted_by_symbol
+    monkeypatch.setattr(wr, "sorted_by_symbol", lambda bars: passes.append(sort(bars)) or passes[-1])
+    job(spark, tiny_dir)
+    for rows in passes:
+        stored = [path for path in rows.inputFiles() if "/bars/" in path]
+        assert stored and not set(wr.PANEL_INDICATORS) & set(spark.read.parquet(*stored).columns)
+        assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(symbol") == 1
+
+
 def test_short_series_have_no_forecast(spark):
     bars = _bars(spark, symbols=1, n=20)
     assert wr.sum_products(wr.sorted_by_symbol(bars), wr.label_splits) == {}
