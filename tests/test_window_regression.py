@@ -99,7 +99,7 @@ def test_forecaster_is_no_worse_than_the_last_close(spark, small_dir):
     assert jobs.tune_forecaster(spark, small_dir).where(F.col("chosen")).count() == 3
 
 
-@pytest.mark.parametrize("job", [jobs.forecast_backtest])
+@pytest.mark.parametrize("job", [jobs.forecast_backtest, jobs.verify_model_bundle])
 def test_passes_over_the_bars_store_and_shuffle_no_panel(spark, tiny_dir, monkeypatch, job):
     passes, sort = [], wr.sorted_by_symbol
     monkeypatch.setattr(wr, "sorted_by_symbol", lambda bars: passes.append(sort(bars)) or passes[-1])
