@@ -28,3 +28,14 @@ def test_imports_accumulate_and_skip_unreadable_files(spark, tmp_path):
     }
     parsed = run_metrics.read_run_files(spark, str(tmp_path / "a")).where("file_name like '%120000.csv'").first()
     assert [tuple(r)[:5] for r in parsed.rows] == [("1d", 0.1, 0.2, 0.3, None)] * 2
+
+
+def test_many_runs_share_files_and_folders_of_single_runs_are_still_read(spark, tmp_path):
+    store = str(tmp_path / "store")
+    old = spark.createDataFrame([("1d", 1.0, 1.0, 1.0, 1.0, "0", version) for version in ("20240101_120000", "a b%c+d:e", None, "v0")], run_metrics.STORE_SCHEMA)
+    old.write.partitionBy("version").parquet(store)
+    before = len(list((tmp_path / "store").rglob("*.parquet")))
+    runs = spark.range(200).selectExpr("concat('v', id) version", "'1d' horizon", *[f"double(id) {c}" for c in run_metrics.METRIC_COLUMNS])
+    found = {r.version: r.mse for r in run_metrics.append_runs(runs, store).collect()}
+    assert found == {"20240101_120000": 1.0, "a b%c+d:e": 1.0, None: 1.0} | {f"v{i}": float(i) for i in range(200)}
+    assert len(list((tmp_path / "store").rglob("*.parquet"))) - before <= 8
