@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
+from tidemark.functions import windows
 from tidemark.jobs import datasets as jobs
 from tidemark.operators import datasets
 from tidemark.operators.alignment import indicator_panel
@@ -76,6 +79,13 @@ def test_windows_count(spark):
     assert datasets.next_step_windows(rows, ["close"]).count() == 2
 
 
+def test_samples_are_cut_in_tasks_of_bounded_size(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_ROWS", 500)
+    fetches = read_table(spark, tiny_dir, "bar_fetches").count()
+    plan = jobs.sequence_windows(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(symbol#\d+, (\d+)\)", plan) == [str(math.ceil(fetches / 500))]
+
+
 def test_training_rows_have_no_statistics_from_later_splits(spark, tiny_dir):
     from tidemark.jobs import market
 
