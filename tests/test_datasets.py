@@ -86,6 +86,13 @@ def test_samples_are_cut_in_tasks_of_bounded_size(spark, tiny_dir, monkeypatch):
     assert re.findall(r"Exchange hashpartitioning\(symbol#\d+, (\d+)\)", plan) == [str(math.ceil(fetches / 500))]
 
 
+def test_fetches_are_shuffled_once_to_their_series(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_ROWS", 500)
+    n = math.ceil(read_table(spark, tiny_dir, "bar_fetches").count() / 500)
+    plan = jobs.sequence_windows(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", re.sub(r"#\d+", "", plan)) == [("symbol", str(n))]
+
+
 def test_training_rows_have_no_statistics_from_later_splits(spark, tiny_dir):
     from tidemark.jobs import market
 
