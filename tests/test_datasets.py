@@ -93,6 +93,14 @@ def test_fetches_are_shuffled_once_to_their_series(spark, tiny_dir, monkeypatch)
     assert re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", re.sub(r"#\d+", "", plan)) == [("symbol", str(n))]
 
 
+def test_features_are_derived_in_tasks_of_bounded_size(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_ROWS", 500)
+    n = math.ceil(read_table(spark, tiny_dir, "bar_fetches").count() / 500)
+    plan = jobs.select_features(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"Exchange hashpartitioning\((symbol.*), (\d+)\)", re.sub(r"#\d+", "", plan))
+    assert shuffled == [("symbol", str(n))]
+
+
 def test_training_rows_have_no_statistics_from_later_splits(spark, tiny_dir):
     from tidemark.jobs import market
 
